@@ -26,7 +26,7 @@ def _norm(v):
         return None
     if isinstance(v, float) and math.isnan(v):
         return None
-    if v is pd.NaT:
+    if v is pd.NaT or v is pd.NA:
         return None
     if isinstance(v, decimal.Decimal):
         return float(v)
@@ -48,13 +48,25 @@ def rows_of(pdf: pd.DataFrame) -> list[tuple]:
     return out
 
 
+def _sort_text(v):
+    if isinstance(v, float):
+        return f"{v:.6g}"
+    if isinstance(v, dt.datetime) and v.time() == dt.time():
+        return str(v.date())
+    return str(v)
+
+
 def _sort_key(row):
-    return tuple(f"{v:.6g}" if isinstance(v, float) else str(v) for v in row)
+    return tuple(_sort_text(v) for v in row)
 
 
 def _close(a, b) -> bool:
     if a is None or b is None:
         return a is None and b is None
+    if isinstance(a, dt.date) and isinstance(b, dt.date) and (type(a) is dt.date or type(b) is dt.date):
+        a = a.date() if isinstance(a, dt.datetime) and a.time() == dt.time() else a
+        b = b.date() if isinstance(b, dt.datetime) and b.time() == dt.time() else b
+        return a == b
     if isinstance(a, bool) or isinstance(b, bool):
         return bool(a) == bool(b)
     if isinstance(a, (int, float)) and isinstance(b, (int, float)):
