@@ -49,8 +49,8 @@ def rows_of(pdf: pd.DataFrame) -> list[tuple]:
 
 
 def _sort_text(v):
-    if isinstance(v, float):
-        return f"{v:.6g}"
+    if isinstance(v, (int, float)) and not isinstance(v, bool):
+        return f"{float(v):.12g}"
     if isinstance(v, dt.datetime) and v.time() == dt.time():
         return str(v.date())
     return str(v)
