@@ -21,7 +21,7 @@ from tessera.functions.items import number_attribute, string_attribute, typed_it
 from tessera.functions.naming import pascal_case
 from tessera.operators.copies import number_copies
 from tessera.session import use_utc, work_dir
-from tessera.sinks.files import publish_single_files
+from tessera.sinks.files import CSV_WRITE_OPTIONS, publish_single_files
 from tessera.sources.tables import read_table
 
 # Column layout of a monthly trip CSV file, in file order.
@@ -109,8 +109,7 @@ def publish_station_flow(spark: SparkSession, flow: DataFrame, target_dir: str)
         flow.repartition("source_file")
         .write.mode("overwrite")
         .partitionBy("source_file")
-        .option("header", True)
-        .option("escape", '"')
+        .options(**CSV_WRITE_OPTIONS)
         .csv(staged)
     )
     publish_single_files(
