@@ -12,7 +12,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tessera.operators.relational import first_per_key, last_per_key
 
 INSERT, DELETE = "INSERT", "DELETE"
 
@@ -54,13 +53,6 @@ def capture_changes(before: DataFrame, after: DataFrame, key: str) -> DataFrame:
     return exploded.select(key, "_c._action", "_c._is_update", *[F.col(f"_c.{c}").alias(c) for c in others])
 
 
-def _matching(left: DataFrame, right: DataFrame, key: str, how: str) -> DataFrame:
-    """Join on ``key`` with NULL equal to NULL: a NULL key is one key value like any other."""
-    r = right.withColumnRenamed(key, "_rk")
-    joined = left.join(r, left[key].eqNullSafe(r["_rk"]), how)
-    return joined.drop("_rk") if how not in ("left_semi", "left_anti") else joined
-
-
 def apply_changes(
     target: DataFrame, changes: DataFrame, key: str, order: Sequence[str]
 ) -> tuple[DataFrame, DataFrame]:
@@ -71,33 +63,63 @@ def apply_changes(
     * ('INSERT', false) on an absent key inserts it (the first in ``order`` wins);
     * every other combination, including a ('DELETE', true) old image, has no effect.
 
-    The effective changes are the ones that took effect, in the same change-row shape,
-    ready to be applied to the next layer.
+    The changes are first reduced to one row per key with a partial aggregation
+    (does a plain delete exist, the latest update, the first insert), then joined to
+    the target once, with a full outer join on the key in which NULL matches NULL.
+    The effective changes are the ones that took effect, in the same change-row shape
+    (plus the ``order`` columns), ready to be applied to the next layer.
     """
     cols = target.columns
+    payload = [c for c in cols if c != key]
     extra = [c for c in order if c not in cols]
-    present = target.select(key).distinct().withColumn("_present", F.lit(True))
-    flagged = _matching(changes, present, key, "left").withColumn("_present", F.coalesce("_present", F.lit(False)))
-    action, upd, here = F.col("_action"), F.col("_is_update"), F.col("_present")
+    action, upd = F.col("_action"), F.col("_is_update")
+    ranked = F.struct(*[F.col(c) for c in order], F.struct(*[F.col(c) for c in payload + extra]).alias("_r"))
+    summary = changes.groupBy(F.col(key).alias("_ck")).agg(
+        F.max(F.when((action == DELETE) & ~upd, F.lit(True))).alias("_del"),
+        F.max(F.when((action == INSERT) & upd, ranked)).alias("_upd"),
+        F.min(F.when((action == INSERT) & ~upd, ranked)).alias("_ins"),
+    )
+    current = target.select(F.col(key).alias("_tk"), F.struct(*payload).alias("_old"))
+    joined = current.join(summary, F.col("_tk").eqNullSafe(F.col("_ck")), "full").select(
+        F.when(F.col("_old").isNotNull(), F.col("_tk")).otherwise(F.col("_ck")).alias(key),
+        "_old",
+        "_del",
+        F.col("_upd._r").alias("_upd"),
+        F.col("_ins._r").alias("_ins"),
+    )
+    present = F.col("_old").isNotNull()
+    replaced = present & F.col("_upd").isNotNull()
+    deleted = present & F.col("_upd").isNull() & F.coalesce(F.col("_del"), F.lit(False))
+    inserted = ~present & F.col("_ins").isNotNull()
+
+    def image(side: str, with_order: bool) -> Column:
+        fields = [F.col(f"{side}.{c}").alias(c) for c in payload]
+        if with_order:
+            fields += [F.col(f"{side}.{c}").alias(c) for c in extra]
+        else:
+            fields += [F.lit(None).cast(changes.schema[c].dataType).alias(c) for c in extra]
+        return F.struct(*fields)
+
+    new_row = F.when(replaced, image("_upd", False)).when(present & ~deleted, image("_old", False)).when(
+        inserted, image("_ins", False)
+    )
+    new_table = joined.select(key, new_row.alias("_n")).where(F.col("_n").isNotNull()).select(
+        key, *[F.col(f"_n.{c}").alias(c) for c in payload]
+    ).select(*cols)
+
+    def change(act: str, is_update: bool, side: str, cond: Column, with_order: bool) -> Column:
+        return F.when(
+            cond,
+            F.struct(F.lit(act).alias("_action"), F.lit(is_update).alias("_is_update"), image(side, with_order).alias("_i")),
+        )
 
-    deleted_keys = flagged.where((action == DELETE) & ~upd & here).select(key).distinct()
-    updates = last_per_key(
-        flagged.where((action == INSERT) & upd & here).select(*cols, *extra), [key], [F.col(c) for c in order]
+    rows = F.array(
+        change(DELETE, True, "_old", replaced, False),
+        change(INSERT, True, "_upd", replaced, True),
+        change(DELETE, False, "_old", deleted, False),
+        change(INSERT, False, "_ins", inserted, True),
     )
-    inserts = first_per_key(flagged.where((action == INSERT) & ~upd & ~here).select(*cols, *extra), [key], list(order))
-    touched = deleted_keys.unionByName(updates.select(key))
-    kept = _matching(target, touched, key, "left_anti")
-    new_table = kept.unionByName(updates.select(*cols)).unionByName(inserts.select(*cols))
-
-    def tagged(df: DataFrame, act: str, is_update: bool, with_order: bool) -> DataFrame:
-        order_cols = [F.col(c) if with_order else F.lit(None).cast(changes.schema[c].dataType).alias(c) for c in extra]
-        return df.select(F.lit(act).alias("_action"), F.lit(is_update).alias("_is_update"), *cols, *order_cols)
-
-    old_rows = _matching(target, touched, key, "left_semi")
-    effective = (
-        tagged(_matching(old_rows, updates.select(key), key, "left_semi"), DELETE, True, False)
-        .unionByName(tagged(_matching(old_rows, deleted_keys, key, "left_semi"), DELETE, False, False))
-        .unionByName(tagged(updates, INSERT, True, True))
-        .unionByName(tagged(inserts, INSERT, False, True))
+    effective = joined.select(key, F.explode(F.filter(rows, lambda r: r.isNotNull())).alias("_c")).select(
+        "_c._action", "_c._is_update", key, *[F.col(f"_c._i.{c}").alias(c) for c in payload + extra]
     )
     return new_table, effective

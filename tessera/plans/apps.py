@@ -91,23 +91,40 @@ def months(lines: DataFrame) -> list[str]:
     return sorted(r.m for r in found.collect())
 
 
+def all_snapshots(lines: DataFrame) -> DataFrame:
+    """Every month's snapshot at once: ``month`` plus the catalog columns, one row per (month, id).
+
+    One partial aggregation over all lines instead of one per month.
+    """
+    rows = loadable_lines(lines).withColumn("month", file_month(F.col("source_file")))
+    picked = first_per_key(
+        rows.select("month", *CATALOG_COLUMNS, "line_no", "source_file"), ["month", "id"], ["line_no", "source_file"]
+    )
+    return picked.select("month", *CATALOG_COLUMNS)
+
+
 def sync_month_by_month(spark: SparkSession, lines: DataFrame, table_root: str) -> DataFrame:
     """Start from the first snapshot and apply, month by month, the changes to the next.
 
-    Each merge result is written as a new version of the table, which also cuts the
-    lineage so the plan does not grow with the number of months.
+    The snapshots are computed once and stored partitioned by month, so each step
+    reads two pruned partitions. Each merge result is written as a new version of the
+    table, which also cuts the lineage so the plan does not grow with the months.
     """
     table = VersionedTable(spark, table_root, CATALOG_SCHEMA)
-    ordered = months(lines)
+    snapshots_path = f"{table_root}/_snapshots"
+    all_snapshots(lines).write.mode("overwrite").partitionBy("month").parquet(snapshots_path)
+    stored = spark.read.parquet(snapshots_path)
+    ordered = sorted(r.month for r in stored.select("month").distinct().collect())
     if not ordered:
         return table.read()
-    table.write(snapshot(lines, ordered[0]), 0)
+
+    def month(m: str) -> DataFrame:
+        return stored.where(F.col("month") == m).select(*CATALOG_COLUMNS)
+
+    table.write(month(ordered[0]), 0)
     for version, (prev, nxt) in enumerate(zip(ordered, ordered[1:]), start=1):
-        current = table.read(version - 1)
-        changes = capture_changes(snapshot(lines, prev), snapshot(lines, nxt), "id").withColumn(
-            "_version", F.lit(version)
-        )
-        merged, _ = apply_changes(current, changes, "id", ["_version"])
+        changes = capture_changes(month(prev), month(nxt), "id").withColumn("_version", F.lit(version))
+        merged, _ = apply_changes(table.read(version - 1), changes, "id", ["_version"])
         table.write(merged, version)
     return table.read()
 

@@ -340,9 +340,15 @@ def run_dorm_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     return outcome
 
 
+def accepted_students(records: DataFrame) -> DataFrame:
+    """The students a load of ``records`` into empty tables accepts, without writing anything."""
+    rooms = validate_rooms(records).where("accepted").select("id")
+    students = validate_students(records, rooms).where("accepted")
+    return students.select(*STUDENTS_SCHEMA.fieldNames())
+
+
 def _students(spark: SparkSession, tables_dir: str) -> DataFrame:
-    root, _ = _loaded(spark, tables_dir)
-    return DormStore(spark, root).students.read()
+    return accepted_students(read_table(spark, tables_dir, "dorm_records"))
 
 
 def run_room_occupancy(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -142,13 +142,19 @@ def run_reviews_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _loaded_store(spark, tables_dir)
 
 
+def _store_after_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The store as one load of the export into an empty store leaves it, computed without writing."""
+    empty = spark.createDataFrame([], REVIEW_SCHEMA)
+    return reviews_load(empty, read_table(spark, tables_dir, "store_reviews"))
+
+
 def run_latest_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return latest_reviews(_loaded_store(spark, tables_dir))
+    return latest_reviews(_store_after_load(spark, tables_dir))
 
 
 def run_short_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return short_reviews(_loaded_store(spark, tables_dir))
+    return short_reviews(_store_after_load(spark, tables_dir))
 
 
 def run_daily_review_score(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return daily_review_score(_loaded_store(spark, tables_dir))
+    return daily_review_score(_store_after_load(spark, tables_dir))
