@@ -37,13 +37,16 @@ def mark_duplicates(
     """
     order_struct = F.struct(*[F.col(c) for c in order])
     valid = df.where(F.col(reason_col).isNull())
+    # Already rejected rows skip the join: their keys are NULL and would all hash to one task.
+    rejected = df.where(F.col(reason_col).isNotNull())
     winners = valid.groupBy(key).agg(F.min(order_struct).alias("_first"))
     if existing is not None:
         stored = existing.select(F.col(existing.columns[0]).alias(key)).distinct().withColumn("_stored", F.lit(True))
         winners = winners.join(stored, key, "left")
     else:
         winners = winners.withColumn("_stored", F.lit(False))
-    joined = df.join(winners, key, "left")
+    joined = valid.join(winners, key, "left")
     is_first = (order_struct == F.col("_first")) & ~F.coalesce(F.col("_stored"), F.lit(False))
-    reason = F.when(F.col(reason_col).isNull() & ~is_first, F.lit(duplicate_reason)).otherwise(F.col(reason_col))
-    return joined.withColumn(reason_col, reason).drop("_first", "_stored").select(*df.columns)
+    reason = F.when(~is_first, F.lit(duplicate_reason))
+    checked = joined.withColumn(reason_col, reason).drop("_first", "_stored").select(*df.columns)
+    return checked.unionByName(rejected.select(*df.columns))

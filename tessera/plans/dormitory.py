@@ -147,11 +147,12 @@ def validate_students(records: DataFrame, room_ids: DataFrame, stored_ids: DataF
     """
     students = _parsed(records, "student", "students-").withColumn("reason", first_failure(student_rules()))
     rooms = room_ids.select(F.col("id").alias("_room")).distinct().withColumn("_room_ok", F.lit(True))
-    students = students.withColumn("_room", F.when(F.col("reason").isNull(), _get("room", "int")))
-    students = students.join(rooms, "_room", "left").withColumn(
-        "reason",
-        F.when(F.col("reason").isNull() & F.col("_room_ok").isNull(), F.lit("unknown room")).otherwise(F.col("reason")),
-    )
+    # Only rows that passed the row rules are joined to the rooms; the rest keep their reason.
+    passed = students.where(F.col("reason").isNull()).withColumn("_room", _get("room", "int"))
+    checked = passed.join(rooms, "_room", "left").withColumn(
+        "reason", F.when(F.col("_room_ok").isNull(), F.lit("unknown room"))
+    ).drop("_room", "_room_ok")
+    students = checked.unionByName(students.where(F.col("reason").isNotNull()))
     students = students.withColumn("_id", F.when(F.col("reason").isNull(), _get("id", "int")))
     students = mark_duplicates(students, "_id", ["source_file", "position"], existing=stored_ids)
     return _typed(students)
@@ -257,7 +258,7 @@ def export_report(spark: SparkSession, store_root: str, name: str, json_path: st
     return read_json_array(spark, json_path, schema)
 
 
-# Reference SQL (DuckDB) for the loader and the reports.
+# The same results stated as DuckDB SQL over the raw tables, used to test the loader and the reports.
 
 _INT_OK = "(coalesce(json_type(record, '$.{f}') IN ('UBIGINT', 'BIGINT'), false) AND TRY_CAST(json_extract(record, '$.{f}') AS BIGINT) BETWEEN -2147483648 AND 2147483647)"
 _STR_OK = "coalesce(json_type(record, '$.{f}') = 'VARCHAR', false)"

@@ -22,6 +22,7 @@ from tessera.functions.naming import pascal_case
 from tessera.operators.copies import number_copies
 from tessera.session import use_utc, work_dir
 from tessera.sinks.files import CSV_WRITE_OPTIONS, publish_single_files
+from tessera.sources.files import file_listing
 from tessera.sources.tables import read_table
 
 # Column layout of a monthly trip CSV file, in file order.
@@ -322,6 +323,99 @@ def read_item_batches(spark: SparkSession, path: str, item_schema: str) -> DataF
     return batches.select(F.explode("items").alias("i")).select("i.*")
 
 
+RAW_FILE = r"^(.+)_([0-9]{4})_([0-9]{1,2})\.csv$"
+METRICS_FILE = r"^(.+)_([0-9]{4})_([0-9]{1,2})_metrics\.csv$"
+
+
+def ready_months(names: DataFrame) -> DataFrame:
+    """``year, month, has_raw, has_metrics, ready`` from a column of file names.
+
+    A month is ready once both its raw trip file and its metrics file exist, whichever
+    arrived first; other names are ignored.
+    """
+    is_metrics = F.col("name").rlike(METRICS_FILE)
+    is_raw = F.col("name").rlike(RAW_FILE) & ~is_metrics
+    year = F.when(is_metrics, F.regexp_extract("name", METRICS_FILE, 2)).when(is_raw, F.regexp_extract("name", RAW_FILE, 2))
+    month = F.when(is_metrics, F.regexp_extract("name", METRICS_FILE, 3)).when(is_raw, F.regexp_extract("name", RAW_FILE, 3))
+    classified = names.select(
+        year.cast("int").alias("year"), month.cast("int").alias("month"), is_raw.alias("_raw"), is_metrics.alias("_metrics")
+    ).where(F.col("year").isNotNull())
+    return classified.groupBy("year", "month").agg(
+        F.bool_or("_raw").alias("has_raw"), F.bool_or("_metrics").alias("has_metrics")
+    ).withColumn("ready", F.col("has_raw") & F.col("has_metrics"))
+
+
+def file_period(name_col: str = "source_file") -> list:
+    """Year and month of a raw trip file from its name (``citybikes_2025_5.csv``)."""
+    return [
+        F.regexp_extract(name_col, RAW_FILE, 2).cast("int").alias("year"),
+        F.regexp_extract(name_col, RAW_FILE, 3).cast("int").alias("month"),
+    ]
+
+
+def publish_ready_months(spark: SparkSession, trips: DataFrame, metrics_dir: str, out_dir: str) -> DataFrame:
+    """For every ready month export station metrics, daily means and raw trips as item batches.
+
+    The raw files are the ``source_file`` values of ``trips``; the metrics files are the
+    ``*_metrics.csv`` files in ``metrics_dir``. Every ready month is processed, not one
+    fixed month. Returns per ready month the station items and trip items exported
+    from that month's files and the number of departure days they span.
+    """
+    raw_names = trips.select(F.col("source_file").alias("name")).distinct()
+    metric_names = file_listing(spark, metrics_dir, "*_metrics.csv").select("name")
+    ready = ready_months(raw_names.unionByName(metric_names)).where("ready").select("year", "month")
+
+    flow = read_station_flow(spark, metrics_dir).select("*", *file_period("source_file"))
+    station_rows = flow.join(ready, ["year", "month"], "left_semi").where(F.col("station_id").isNotNull())
+    metrics = station_rows.select(
+        F.col("station_id").alias("StationId"),
+        F.coalesce("departure_count", F.lit(0)).alias("DepartureCount"),
+        F.coalesce("return_count", F.lit(0)).alias("ReturnCount"),
+        F.format_string("%d-%d-01", F.col("year"), F.col("month")).alias("Month"),
+    )
+    ready_trips = trips.select("*", *file_period("source_file")).join(ready, ["year", "month"], "left_semi")
+
+    station_items = station_metric_items(metrics)
+    write_batches(station_items, ["Month", "batch"], f"{out_dir}/station_metrics")
+    daily = daily_trip_averages(ready_trips)
+    day_items = daily.select("Day", typed_item(daily, daily.columns).alias("item"))
+    write_item_batches(day_items, ["Day"], 25, f"{out_dir}/daily_means")
+    trip_rows = trip_items(ready_trips.drop("year", "month"))
+    write_item_batches(trip_rows, ["Departure", "Index"], 10, f"{out_dir}/trips")
+
+    per_month_stations = station_rows.groupBy("year", "month").agg(F.count("*").alias("station_items"))
+    per_month_trips = ready_trips.where(F.col("departure").isNotNull()).groupBy("year", "month").agg(
+        F.count("*").alias("trip_items"),
+        F.count_distinct(F.date_format("departure", "yyyy-MM-dd")).alias("days"),
+    )
+    return (
+        ready.join(per_month_stations, ["year", "month"], "left")
+        .join(per_month_trips, ["year", "month"], "left")
+        .fillna(0, subset=["station_items", "trip_items", "days"])
+    )
+
+
+TRIPS_PUBLISH_SQL = r"""
+WITH f AS (
+  SELECT *, CAST(regexp_extract(source_file, '^(.+)_([0-9]{4})_([0-9]{1,2})\.csv$', 2) AS INTEGER) AS year,
+            CAST(regexp_extract(source_file, '^(.+)_([0-9]{4})_([0-9]{1,2})\.csv$', 3) AS INTEGER) AS month
+  FROM bike_trips),
+st AS (
+  SELECT year, month, count(*) AS station_items FROM (
+    SELECT DISTINCT year, month, source_file, station_id FROM (
+      SELECT year, month, source_file, departure_id AS station_id FROM f
+      UNION ALL SELECT year, month, source_file, return_id FROM f)
+    WHERE station_id IS NOT NULL)
+  GROUP BY 1, 2),
+tr AS (
+  SELECT year, month, count(*) AS trip_items, count(DISTINCT strftime(departure, '%Y-%m-%d')) AS days
+  FROM f WHERE departure IS NOT NULL GROUP BY 1, 2)
+SELECT m.year, m.month, coalesce(st.station_items, 0) AS station_items, coalesce(tr.trip_items, 0) AS trip_items,
+       coalesce(tr.days, 0) AS days
+FROM (SELECT DISTINCT year, month FROM f) m LEFT JOIN st USING (year, month) LEFT JOIN tr USING (year, month)
+"""
+
+
 def run_station_flow(spark: SparkSession, tables_dir: str) -> DataFrame:
     use_utc(spark)
     out = work_dir(spark, "station_flow")
@@ -356,6 +450,14 @@ def run_trip_items(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_item_batches(spark, out, "Departure: string, Index: string, item: string")
 
 
+def run_trips_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
+    use_utc(spark)
+    trips = read_table(spark, tables_dir, "bike_trips")
+    root = work_dir(spark, "trips_publish")
+    publish_station_flow(spark, station_flow(trips), f"{root}/metrics")
+    return publish_ready_months(spark, trips, f"{root}/metrics", f"{root}/items")
+
+
 def run_station_metric_items(spark: SparkSession, tables_dir: str) -> DataFrame:
     use_utc(spark)
     out = work_dir(spark, "station_metric_items")

@@ -15,6 +15,7 @@ CASES = [
     (trips.run_daily_trip_averages_ignore_nulls, trips.DAILY_TRIP_AVERAGES_IGNORE_NULLS_SQL),
     (trips.run_trips_split_by_month, trips.TRIPS_SPLIT_BY_MONTH_SQL),
     (trips.run_station_metric_items, trips.STATION_METRIC_ITEMS_SQL),
+    (trips.run_trips_publish, trips.TRIPS_PUBLISH_SQL),
 ]
 
 
@@ -86,3 +87,31 @@ def test_trip_items_job_writes_every_trip(spark, sf001):
     items = trips.run_trip_items(spark, sf001)
     n = spark.read.parquet(f"{sf001}/bike_trips.parquet").where("departure IS NOT NULL").count()
     assert items.count() == n and items.select("Index").distinct().count() == n
+
+
+def test_ready_months_need_both_files(spark):
+    names = spark.createDataFrame(
+        [("citybikes_2025_5.csv",), ("citybikes_2025_5_metrics.csv",), ("citybikes_2025_6.csv",),
+         ("citybikes_2025_7_metrics.csv",), ("notes.txt",)],
+        "name string",
+    )
+    got = {(r.year, r.month): r.ready for r in trips.ready_months(names).collect()}
+    assert got == {(2025, 5): True, (2025, 6): False, (2025, 7): False}
+
+
+def test_publish_covers_every_ready_month(spark, sf001):
+    from tessera.session import work_dir
+
+    bike = spark.read.parquet(f"{sf001}/bike_trips.parquet")
+    root = work_dir(spark, "publish-test")
+    trips.publish_station_flow(spark, trips.station_flow(bike), f"{root}/metrics")
+    out = trips.publish_ready_months(spark, bike, f"{root}/metrics", f"{root}/items").collect()
+    months = {tuple(r) for r in bike.select(*trips.file_period("source_file")).distinct().collect()}
+    assert {(r.year, r.month) for r in out} == months
+    assert all(r.station_items > 0 and r.trip_items > 0 for r in out)
+    written = trips.read_item_batches(spark, f"{root}/items/trips", "Departure: string, Index: string, item: string")
+    assert written.count() == sum(r.trip_items for r in out) == bike.where("departure IS NOT NULL").count()
+    stations = trips.read_item_batches(spark, f"{root}/items/station_metrics", "Month: string, StationId: string, item: string, batch: bigint")
+    assert stations.count() == sum(r.station_items for r in out)
+    days = trips.read_item_batches(spark, f"{root}/items/daily_means", "Day: string, item: string")
+    assert days.count() == bike.where("departure IS NOT NULL").select(F.date_format("departure", "yyyy-MM-dd")).distinct().count()
