@@ -115,3 +115,15 @@ def compare_values(df: DataFrame, col: str, expected: Sequence[str]) -> DataFram
         ((F.col("_outside") == 0) & (F.col("_inside") == n_expected)).alias("is_equal"),
         (F.col("_outside") == 0).alias("is_subset"),
     )
+
+
+def sums_with_labels(df: DataFrame, keys: Sequence[str], labels: Sequence[str], measures: dict[str, Column]) -> DataFrame:
+    """Per ``keys``: the smallest of each text label and the sum of each measure.
+
+    ``measures`` map output names to count or sum expressions. The labels are grouped
+    on together with the keys first, which keeps the heavy aggregation a hash
+    aggregation with fixed-width buffers (``min`` over a string would force a
+    sort-based one); the few (key, label) rows are then collapsed per key.
+    """
+    first = df.groupBy(*keys, *labels).agg(*[c.alias(n) for n, c in measures.items()])
+    return first.groupBy(*keys).agg(*[F.min(c).alias(c) for c in labels], *[F.sum(n).alias(n) for n in measures])

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.operators.relational import best_per_group, top_values_with_ties
+from tessera.operators.relational import best_per_group, sums_with_labels, top_values_with_ties
 from tessera.sources.tables import TableSet
 
 
@@ -45,11 +45,10 @@ def paid_rentals_per_film(payment: DataFrame, rental: DataFrame, inventory: Data
 
 def films_per_category(film_category: DataFrame) -> DataFrame:
     """Films per category, most first; a film in two categories counts in both."""
-    return (
-        film_category.groupBy("category_id")
-        .agg(F.min("name").alias("name"), F.count("*").alias("films_in_category"))
-        .orderBy(F.desc("films_in_category"), F.asc("category_id"))
-    )
+    counts = sums_with_labels(film_category, ["category_id"], ["name"], {"films_in_category": F.count("*")})
+    return counts.select(
+        "category_id", "name", F.col("films_in_category").cast("bigint").alias("films_in_category")
+    ).orderBy(F.desc("films_in_category"), F.asc("category_id"))
 
 
 FILMS_PER_CATEGORY_SQL = """
@@ -72,16 +71,12 @@ def actors_by_rentals(
     ``ascending=True`` gives the least rented actors, ``False`` the most rented.
     """
     per_film = paid_rentals_per_film(payment, rental, inventory)
-    per_actor = (
-        film_actor.select("actor_id", "film_id", "first_name", "last_name")
-        .join(per_film.select("film_id", "payments"), "film_id")
-        .groupBy("actor_id")
-        .agg(
-            F.min("first_name").alias("first_name"),
-            F.min("last_name").alias("last_name"),
-            F.sum("payments").cast("bigint").alias("films_rented"),
-        )
+    rented = film_actor.select("actor_id", "film_id", "first_name", "last_name").join(
+        per_film.select("film_id", "payments"), "film_id"
     )
+    per_actor = sums_with_labels(
+        rented, ["actor_id"], ["first_name", "last_name"], {"films_rented": F.sum("payments")}
+    ).withColumn("films_rented", F.col("films_rented").cast("bigint"))
     by_count = F.asc("films_rented") if ascending else F.desc("films_rented")
     return per_actor.orderBy(by_count, F.asc("actor_id")).limit(k)
 
@@ -109,11 +104,9 @@ def top_revenue_category(
 ) -> DataFrame:
     """Categories by money spent on their films (exact decimal sum), first ``k``."""
     per_film = paid_rentals_per_film(payment, rental, inventory)
-    per_category = (
-        film_category.select("film_id", "category_id", "name")
-        .join(per_film.select("film_id", "amount"), "film_id")
-        .groupBy("category_id")
-        .agg(F.min("name").alias("name"), F.sum("amount").cast("decimal(18,2)").alias("amount_spent"))
+    spent = film_category.select("film_id", "category_id", "name").join(per_film.select("film_id", "amount"), "film_id")
+    per_category = sums_with_labels(spent, ["category_id"], ["name"], {"amount_spent": F.sum("amount")}).withColumn(
+        "amount_spent", F.col("amount_spent").cast("decimal(18,2)")
     )
     return per_category.orderBy(F.desc("amount_spent"), F.asc("category_id")).limit(k)
 
@@ -148,15 +141,12 @@ def top_actors_in_category(
 ) -> DataFrame:
     """Actors whose role count in films of ``category`` is among the ``k`` highest counts."""
     films = film_category.where(F.col("name") == category).select("film_id")
-    roles = (
-        film_actor.join(films, "film_id", "left_semi")
-        .groupBy("actor_id")
-        .agg(
-            F.min("first_name").alias("first_name"),
-            F.min("last_name").alias("last_name"),
-            F.count("*").alias("roles_in_films"),
-        )
-    )
+    roles = sums_with_labels(
+        film_actor.join(films, "film_id", "left_semi"),
+        ["actor_id"],
+        ["first_name", "last_name"],
+        {"roles_in_films": F.count("*")},
+    ).withColumn("roles_in_films", F.col("roles_in_films").cast("bigint"))
     return top_values_with_ties(roles, "roles_in_films", k).select(
         "actor_id", "first_name", "last_name", "roles_in_films"
     ).orderBy(F.desc("roles_in_films"), F.desc("actor_id"))
@@ -177,15 +167,15 @@ ORDER BY roles_in_films DESC, actor_id DESC
 
 def customer_activity_by_city(renter: DataFrame) -> DataFrame:
     """Active (1) and inactive (0) customers per city; other flags count in neither."""
-    return (
-        renter.groupBy("city_id")
-        .agg(
-            F.min("city").alias("city"),
-            F.count_if(F.col("active") == 1).alias("active"),
-            F.count_if(F.col("active") == 0).alias("not_active"),
-        )
-        .orderBy(F.desc("not_active"), F.asc("city_id"))
+    counts = sums_with_labels(
+        renter,
+        ["city_id"],
+        ["city"],
+        {"active": F.count_if(F.col("active") == 1), "not_active": F.count_if(F.col("active") == 0)},
     )
+    return counts.select(
+        "city_id", "city", F.col("active").cast("bigint").alias("active"), F.col("not_active").cast("bigint").alias("not_active")
+    ).orderBy(F.desc("not_active"), F.asc("city_id"))
 
 
 CUSTOMER_ACTIVITY_BY_CITY_SQL = """
@@ -226,8 +216,7 @@ def category_rent_time_by_city(
         .join(categories, "film_id")
     )
     return (
-        rentals.groupBy("city_id", "category_id")
-        .agg(F.min("city").alias("city"), F.min("name").alias("name"), F.sum("micros").alias("micros"))
+        sums_with_labels(rentals, ["city_id", "category_id"], ["city", "name"], {"micros": F.sum("micros")})
         .select(
             "city_id",
             "city",
