@@ -51,6 +51,22 @@ QUARANTINE_SCHEMA = StructType(
 )
 
 
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def use_rocksdb_state(spark: SparkSession) -> None:
+    """Keep window state in RocksDB unless the session already chose a provider.
+
+    Without a watermark the counts of every window are kept for good; RocksDB holds
+    that state on local disk instead of executor heap. The provider is fixed in a
+    query's checkpoint when it first starts.
+    """
+    key = "spark.sql.streaming.stateStore.providerClass"
+    current = spark.conf.get(key, None)
+    if not current or current.endswith("HDFSBackedStateStoreProvider"):
+        spark.conf.set(key, ROCKSDB_PROVIDER)
+
+
 def read_log_stream(spark: SparkSession, log_dir: str, header: bool = True) -> DataFrame:
     """Log CSV files as they land: declared schema, multi-line quoted messages, doubled quotes."""
     return (
@@ -86,6 +102,7 @@ def start_alert_stream(
     available_now: bool = True,
 ) -> StreamingQuery:
     """Count errors per ``width`` window (and ``keys``) and publish changed windows after each batch."""
+    use_rocksdb_state(spark)
     logs = read_log_stream(spark, log_dir)
     errors = error_events(logs, keys)
     if watermark:
