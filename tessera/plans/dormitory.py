@@ -159,12 +159,14 @@ def validate_students(records: DataFrame, room_ids: DataFrame, stored_ids: DataF
 
 
 class DormStore:
-    """The dormitory's tables below one folder: rooms, students and rejected records."""
+    """The dormitory's tables below one folder: rooms, students, rejected records, and the
+    per-record outcome of every load."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.rooms = VersionedTable(spark, f"{root}/rooms", ROOMS_SCHEMA)
         self.students = VersionedTable(spark, f"{root}/students", STUDENTS_SCHEMA)
         self.rejects = VersionedTable(spark, f"{root}/rejects", OUTCOME_SCHEMA)
+        self.outcomes = f"{root}/outcomes"
 
     def ensure(self) -> None:
         """Create the tables if they are absent."""
@@ -175,23 +177,30 @@ class DormStore:
 def dorm_load(spark: SparkSession, records: DataFrame, store_root: str) -> DataFrame:
     """Validate and insert one delivery of records; return one outcome row per record.
 
-    Accepted rooms and students are added to the stored tables as a new version, and
-    rejected records (with their reason) are added to the reject table.
+    Rooms are validated first and their outcome written; students are then checked
+    against the rooms accepted so far and written too. The stored tables (rooms and
+    students gain the accepted rows, rejects gain the rejected ones, each as a new
+    version) are derived from the written outcome, so each record is validated once.
     """
     store = DormStore(spark, store_root)
     store.ensure()
     version = (store.rooms.latest_version() or 0) + 1
     old_rooms, old_students = store.rooms.read(), store.students.read()
+    outcome_path = f"{store.outcomes}/v={version}"
+
     rooms = validate_rooms(records, old_rooms.select("id"))
+    rooms.write.mode("overwrite").parquet(f"{outcome_path}/kind=room")
+    rooms = spark.read.schema(OUTCOME_SCHEMA).parquet(f"{outcome_path}/kind=room")
     new_rooms = rooms.where("accepted").select(*ROOMS_SCHEMA.fieldNames())
     store.rooms.write(old_rooms.unionByName(new_rooms), version)
-    room_ids = store.rooms.read(version).select("id")
-    students = validate_students(records, room_ids, old_students.select("id"))
-    new_students = students.where("accepted").select(*STUDENTS_SCHEMA.fieldNames())
-    store.students.write(old_students.unionByName(new_students), version)
+
+    students = validate_students(records, store.rooms.read(version).select("id"), old_students.select("id"))
+    students.write.mode("overwrite").parquet(f"{outcome_path}/kind=student")
+    students = spark.read.schema(OUTCOME_SCHEMA).parquet(f"{outcome_path}/kind=student")
+    store.students.write(old_students.unionByName(students.where("accepted").select(*STUDENTS_SCHEMA.fieldNames())), version)
+
     outcome = rooms.unionByName(students)
-    rejected = outcome.where(~F.col("accepted"))
-    store.rejects.write(store.rejects.read().unionByName(rejected), version)
+    store.rejects.write(store.rejects.read().unionByName(outcome.where(~F.col("accepted"))), version)
     return outcome
 
 
