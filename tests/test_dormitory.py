@@ -88,3 +88,15 @@ def test_xml_export(spark):
     assert "<root>" in text and "<item>" in text and "<students_number>1</students_number>" in text
     raw = "".join(r.value for r in spark.read.text(f"{out}/r.json").collect())
     assert raw.startswith("[") and raw.endswith("]")
+
+
+def test_json_array_export_of_empty_report(spark):
+    import json
+
+    from tessera.sinks.files import write_json_array
+
+    out = work_dir(spark, "empty-json")
+    write_json_array(spark.createDataFrame([], "room int"), out)
+    assert json.loads("".join(r.value for r in spark.read.text(out).collect())) == []
+    write_json_array(spark.createDataFrame([(2,), (1,)], "room int"), out, [F.col("room")])
+    assert json.loads("".join(r.value for r in spark.read.text(out).collect())) == [{"room": 1}, {"room": 2}]
