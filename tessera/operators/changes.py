@@ -54,7 +54,7 @@ def capture_changes(before: DataFrame, after: DataFrame, key: str) -> DataFrame:
 
 
 def apply_changes(
-    target: DataFrame, changes: DataFrame, key: str, order: Sequence[str]
+    target: DataFrame, changes: DataFrame, key: str, order: Sequence[str], upsert: bool = False
 ) -> tuple[DataFrame, DataFrame]:
     """Apply one step of changes with the three-clause merge; return (new table, effective changes).
 
@@ -63,6 +63,9 @@ def apply_changes(
     * ('INSERT', false) on an absent key inserts it (the first in ``order`` wins);
     * every other combination, including a ('DELETE', true) old image, has no effect.
 
+    With ``upsert=True`` the two ignored inserts apply as well: ('INSERT', false) on a
+    present key replaces it and ('INSERT', true) on an absent key inserts it.
+
     The changes are first reduced to one row per key with a partial aggregation
     (does a plain delete exist, the latest update, the first insert), then joined to
     the target once, with a full outer join on the key in which NULL matches NULL.
@@ -87,6 +90,14 @@ def apply_changes(
         F.col("_upd._r").alias("_upd"),
         F.col("_ins._r").alias("_ins"),
     )
+    if upsert:
+        joined = joined.select(
+            key,
+            "_old",
+            "_del",
+            F.when(F.col("_old").isNotNull(), F.coalesce("_upd", "_ins")).otherwise(F.col("_upd")).alias("_upd"),
+            F.when(F.col("_old").isNull(), F.coalesce("_ins", "_upd")).otherwise(F.col("_ins")).alias("_ins"),
+        )
     present = F.col("_old").isNotNull()
     replaced = present & F.col("_upd").isNotNull()
     deleted = present & F.col("_upd").isNull() & F.coalesce(F.col("_del"), F.lit(False))

@@ -20,6 +20,12 @@ def first_failure(rules: Sequence[tuple[Column, str]]) -> Column:
     return out
 
 
+def split_valid(df: DataFrame, rules: Sequence[tuple[Column, str]], reason_col: str = "reason") -> tuple[DataFrame, DataFrame]:
+    """``(valid, rejected)``: rows passing every rule, and the others with their first failed rule."""
+    checked = df.withColumn(reason_col, first_failure(rules))
+    return checked.where(F.col(reason_col).isNull()).drop(reason_col), checked.where(F.col(reason_col).isNotNull())
+
+
 def mark_duplicates(
     df: DataFrame,
     key: str,

@@ -103,8 +103,13 @@ def age_quartiles_approx(people: DataFrame, by: str = "race", accuracy: int = 10
     )
 
 
-def marriage_income(people: DataFrame, married: Sequence[str] = MARRIED) -> DataFrame:
-    """High-earner rate of married persons against everyone else, the difference and a verdict."""
+def marriage_income(people: DataFrame, married: Sequence[str] = MARRIED, sex: str | None = None) -> DataFrame:
+    """High-earner rate of married persons against everyone else, the difference and a verdict.
+
+    ``sex`` restricts the comparison to persons of one sex; by default everyone counts.
+    """
+    if sex is not None:
+        people = people.where(F.col("sex") == sex)
     is_married = F.coalesce(F.col("marital").isin(list(married)), F.lit(False))
     rates = people.agg(
         F.try_divide(F.count_if(is_married & _is_high()), F.count_if(is_married)).cast("double").alias("married_rate"),
@@ -145,18 +150,22 @@ def hours_by_country(people: DataFrame) -> DataFrame:
     )
 
 
-def age_group(age: F.Column) -> F.Column:
-    """Right-closed bins: 16 < age <= 35 young, <= 70 adult, <= 100 retiree, else NULL."""
+def age_group(age: F.Column, include_lowest: bool = False) -> F.Column:
+    """Right-closed bins: 16 < age <= 35 young, <= 70 adult, <= 100 retiree, else NULL.
+
+    With ``include_lowest`` the first bin also takes its lower edge (age 16 is young).
+    """
     out = None
-    for label, low, high in AGE_GROUPS:
-        cond = (age > low) & (age <= high)
+    for i, (label, low, high) in enumerate(AGE_GROUPS):
+        above = (age >= low) if (include_lowest and i == 0) else (age > low)
+        cond = above & (age <= high)
         out = F.when(cond, F.lit(label)) if out is None else out.when(cond, F.lit(label))
     return out
 
 
-def age_groups(people: DataFrame, id_col: str = "person_id") -> DataFrame:
+def age_groups(people: DataFrame, id_col: str = "person_id", include_lowest: bool = False) -> DataFrame:
     """``<id>, age, AgeGroup`` for every person."""
-    return people.select(id_col, "age", age_group(F.col("age")).alias("AgeGroup"))
+    return people.select(id_col, "age", age_group(F.col("age"), include_lowest).alias("AgeGroup"))
 
 
 def top_age_group(people: DataFrame) -> DataFrame:

@@ -55,3 +55,13 @@ def test_merge_truth_table(spark):
         ("p", "DELETE", False), ("q", "DELETE", True), ("q", "INSERT", True), ("n", "INSERT", False)}
     again, _ = apply_changes(merged, changes.where("_action = 'INSERT' AND NOT _is_update"), "id", ["_v"])
     assert sorted(map(tuple, again.collect())) == sorted(map(tuple, merged.collect()))
+
+
+def test_upsert_option_applies_ignored_inserts(spark):
+    target = _t(spark, [("r", "R", 1)])
+    rows = [("r", "INSERT", False, "R2", 2, 1), ("m", "INSERT", True, "M", 1, 1)]
+    changes = spark.createDataFrame(rows, "id string, _action string, _is_update boolean, title string, price int, _v int")
+    plain, _ = apply_changes(target, changes, "id", ["_v"])
+    assert sorted(map(tuple, plain.collect())) == [("r", "R", 1)]
+    merged, _ = apply_changes(target, changes, "id", ["_v"], upsert=True)
+    assert sorted(map(tuple, merged.collect())) == [("m", "M", 1), ("r", "R2", 2)]

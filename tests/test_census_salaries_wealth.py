@@ -83,3 +83,23 @@ def test_rich_people_filters_and_recodes(spark):
     countries = spark.createDataFrame([("United Kingdom",), ("France",)], "country string")
     out = wealth.rich_people(people, countries).collect()
     assert [(r.rank, r.net_worth, r.nationality) for r in out] == [(1, "61", "United Kingdom")]
+
+
+def test_include_lowest_and_sex_filter(spark):
+    rows = [(1, 16, "Male", ">50K", None, None, "Divorced", None, 1, "o"),
+            (2, 30, "Female", ">50K", None, None, "Married-civ-spouse", None, 1, "o"),
+            (3, 30, "Male", "<=50K", None, None, "Married-civ-spouse", None, 1, "o")]
+    df = _people(spark, rows)
+    got = {r.person_id: r.AgeGroup for r in census.age_groups(df, include_lowest=True).collect()}
+    assert got[1] == "young"
+    men = census.marriage_income(df, sex="Male").first()
+    assert (men.married_rate, men.other_rate) == (0.0, 1.0)
+
+
+def test_split_valid(spark):
+    from tessera.operators.quality import split_valid
+
+    df = spark.createDataFrame([(1, "a"), (None, "b"), (3, None)], "id int, name string")
+    valid, rejected = split_valid(df, [(F.col("id").isNotNull(), "no id"), (F.col("name").isNotNull(), "no name")])
+    assert [r.id for r in valid.collect()] == [1]
+    assert sorted(r.reason for r in rejected.collect()) == ["no id", "no name"]
