@@ -85,12 +85,6 @@ def snapshot(lines: DataFrame, month: str) -> DataFrame:
     )
 
 
-def months(lines: DataFrame) -> list[str]:
-    """The snapshot months present, in order (a handful of values, not data)."""
-    found = loadable_lines(lines).select(file_month(F.col("source_file")).alias("m")).distinct()
-    return sorted(r.m for r in found.collect())
-
-
 def all_snapshots(lines: DataFrame) -> DataFrame:
     """Every month's snapshot at once: ``month`` plus the catalog columns, one row per (month, id).
 
