@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,12 +10,11 @@ DEFAULT_CHUNK = 65_536
 
 def number_copies(
     df: DataFrame,
-    cols: Sequence[str],
     key_name: str = "_row_key",
     ordinal_name: str = "_copy",
     chunk: int = DEFAULT_CHUNK,
 ) -> DataFrame:
-    """Every row of ``df`` with a content hash of ``cols`` and its ordinal among identical rows.
+    """Every row of ``df`` with a content hash of the row and its ordinal among identical rows.
 
     The pair (hash, ordinal) is unique per row and the same on every run over the same
     input, unlike a random UUID or ``monotonically_increasing_id``. Identical rows are
@@ -25,14 +22,13 @@ def number_copies(
     spread over tasks, so a group of copies holding a third of the table is never
     produced by one task.
     """
-    key = F.sha2(F.to_json(F.struct(*[F.col(c) for c in cols])), 256)
-    groups = (
-        df.select(key.alias(key_name), F.struct(*[F.col(c) for c in df.columns]).alias("_row"))
-        .groupBy(key_name)
-        .agg(F.any_value("_row").alias("_row"), F.count("*").alias("_n"))
-    )
+    # Grouping on the columns themselves keeps this a hash aggregation (only a count is
+    # buffered); the content hash is computed once per distinct row afterwards.
+    groups = df.groupBy(*df.columns).agg(F.count("*").alias("_n"))
+    key = F.sha2(F.to_json(F.struct(*[F.col(c) for c in df.columns])), 256)
+    keyed = groups.select(key.alias(key_name), F.struct(*[F.col(c) for c in df.columns]).alias("_row"), "_n")
     last_chunk = F.expr(f"(_n - 1) div {chunk}")
-    chunks = groups.select("*", F.explode(F.sequence(F.lit(0).cast("bigint"), last_chunk)).alias("_chunk"))
+    chunks = keyed.select("*", F.explode(F.sequence(F.lit(0).cast("bigint"), last_chunk)).alias("_chunk"))
     first = F.col("_chunk") * chunk + 1
     last = F.least(F.col("_n"), (F.col("_chunk") + 1) * chunk)
     expanded = chunks.repartition(key_name, "_chunk").select(

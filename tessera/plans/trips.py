@@ -237,7 +237,7 @@ def trip_items(trips: DataFrame) -> DataFrame:
     among identical trips, so a rerun writes the same keys and never duplicates trips.
     """
     dated = trips.where(F.col("departure").isNotNull()).select(*TRIP_COLUMNS)
-    numbered = number_copies(dated, TRIP_COLUMNS)
+    numbered = number_copies(dated)
     index = F.concat_ws("-", F.col("_row_key"), F.col("_copy").cast("string"))
     renamed = numbered.select(
         index.alias("_index"), *[F.col(c).alias(pascal_case(c)) for c in TRIP_COLUMNS]

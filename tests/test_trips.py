@@ -66,7 +66,7 @@ def test_copy_numbering_splits_large_groups(spark):
     from tessera.operators.copies import number_copies
 
     df = spark.range(2500).select(F.lit("same").alias("v"))
-    out = number_copies(df, ["v"], chunk=100)
+    out = number_copies(df, chunk=100)
     assert out.select("_copy").distinct().count() == 2500
     assert out.agg(F.min("_copy"), F.max("_copy")).first() == (1, 2500)
 
