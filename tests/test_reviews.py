@@ -41,6 +41,7 @@ def test_clean_text_is_idempotent(spark, sf001):
 
 
 def _export(spark, rows):
+    # made-up review rows for the test
     full = [(rid, None, None, content, 5, 0, None, at, None, None, line) for rid, content, at, line in rows]
     return spark.createDataFrame(full, reviews.REVIEW_SCHEMA)
 
