@@ -69,9 +69,12 @@ def load_into_store(spark: SparkSession, store_root: str, export: DataFrame, ver
     table.write(reviews_load(table.read_before(version), export), version)
 
 
-def latest_reviews(store: DataFrame, k: int = 5) -> DataFrame:
-    """The ``k`` newest reviews (NULL times last, ties by id), ranked 1..k."""
-    order = [F.col("at").desc_nulls_last(), F.col("reviewId").asc()]
+def latest_reviews(store: DataFrame, k: int = 5, order_col: str = "at") -> DataFrame:
+    """The first ``k`` reviews by ``order_col`` descending (NULLs last, ties by id), ranked 1..k.
+
+    By default the newest; another column (such as ``thumbsUpCount``) ranks by that.
+    """
+    order = [F.col(order_col).desc_nulls_last(), F.col("reviewId").asc()]
     return ranked_top_k(store, order, k).select("rank", "reviewId", "content", "score", "at")
 
 

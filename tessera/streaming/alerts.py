@@ -100,14 +100,19 @@ def start_alert_stream(
     keys: Sequence[str] = (),
     watermark: str | None = None,
     available_now: bool = True,
+    slide: str | None = None,
 ) -> StreamingQuery:
-    """Count errors per ``width`` window (and ``keys``) and publish changed windows after each batch."""
+    """Count errors per ``width`` window (and ``keys``) and publish changed windows after each batch.
+
+    ``slide`` turns the tumbling windows into sliding ones, which also catch a burst
+    that straddles a window boundary.
+    """
     use_rocksdb_state(spark)
     logs = read_log_stream(spark, log_dir)
     errors = error_events(logs, keys)
     if watermark:
         errors = errors.withWatermark("ts", watermark)
-    counts = error_counts(errors, width, keys=keys)
+    counts = error_counts(errors, width, slide, keys=keys)
     messages = alert_messages(counts, type_name, keys)
 
     def publish(batch: DataFrame, batch_id: int) -> None:

@@ -51,3 +51,21 @@ def test_outbox_keeps_one_mail_per_window_with_latest_count(spark):
     )
     quarantined = live.Outbox(spark, mail).quarantine.read().collect()
     assert [r.value for r in quarantined] == ["garbage"]
+
+
+def test_sliding_stream_catches_a_burst_across_a_boundary(spark):
+    from tessera.plans.alerts import LOG_SCHEMA
+
+    root = tempfile.mkdtemp(prefix="sliding-")
+    base = dt.datetime(2026, 3, 2, 13, 40, 55, tzinfo=dt.timezone.utc).timestamp()
+    # made-up log lines: 5 errors just before a minute boundary and 6 just after
+    rows = [tuple([None] * 2 + ["Error"] + [None] * 20 + [base + i]) for i in range(11)]
+    spark.createDataFrame(rows, LOG_SCHEMA).write.option("header", True).csv(f"{root}/logs")
+    live.start_alert_stream(
+        spark, f"{root}/logs", f"{root}/msgs", f"{root}/ckpt", "1 minute", "burst", slide="10 seconds"
+    ).awaitTermination()
+    final = live.latest_messages(spark, f"{root}/msgs")
+    assert final.agg({"errorCount": "max"}).first()[0] == 11
+    tumbling = tempfile.mkdtemp(prefix="tumbling-")
+    live.start_minute_alerts(spark, f"{root}/logs", f"{tumbling}/msgs", f"{tumbling}/ckpt").awaitTermination()
+    assert live.latest_messages(spark, f"{tumbling}/msgs").agg({"errorCount": "max"}).first()[0] == 6
