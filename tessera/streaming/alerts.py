@@ -67,6 +67,24 @@ def use_rocksdb_state(spark: SparkSession) -> None:
         spark.conf.set(key, ROCKSDB_PROVIDER)
 
 
+def start_with_state_partitions(spark: SparkSession, writer, state_partitions: int | None) -> StreamingQuery:
+    """Start ``writer`` with ``state_partitions`` shuffle partitions for its stateful step.
+
+    A streaming query fixes the number of state partitions when it first starts (it is
+    kept in the checkpoint), so the value is set just for this start: the query works on
+    its own copy of the session settings, and the session's value is restored at once.
+    """
+    if state_partitions is None:
+        return writer.start()
+    key = "spark.sql.shuffle.partitions"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, str(state_partitions))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set(key, previous)
+
+
 def read_log_stream(spark: SparkSession, log_dir: str, header: bool = True) -> DataFrame:
     """Log CSV files as they land: declared schema, multi-line quoted messages, doubled quotes."""
     return (
@@ -101,11 +119,13 @@ def start_alert_stream(
     watermark: str | None = None,
     available_now: bool = True,
     slide: str | None = None,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Count errors per ``width`` window (and ``keys``) and publish changed windows after each batch.
 
     ``slide`` turns the tumbling windows into sliding ones, which also catch a burst
-    that straddles a window boundary.
+    that straddles a window boundary. ``state_partitions`` sets the parallelism of the
+    window state when the query first starts (default: the session's shuffle partitions).
     """
     use_rocksdb_state(spark)
     logs = read_log_stream(spark, log_dir)
@@ -121,7 +141,7 @@ def start_alert_stream(
     writer = messages.writeStream.outputMode("update").foreachBatch(publish).option("checkpointLocation", checkpoint)
     if available_now:
         writer = writer.trigger(availableNow=True)
-    return writer.start()
+    return start_with_state_partitions(spark, writer, state_partitions)
 
 
 def start_minute_alerts(spark, log_dir, messages_dir, checkpoint, **kw) -> StreamingQuery:
