@@ -35,6 +35,8 @@ REVIEW_SCHEMA = StructType(
     ]
 )
 TEXT_COLUMNS = ["userName", "userImage", "content", "reviewCreatedVersion", "replyContent"]
+# How times are written in export files: ISO-8601 with microseconds and a zone offset.
+EXPORT_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 FILL_TEXT = "-"
 
 

@@ -11,18 +11,26 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tessera.plans.reviews import REVIEW_SCHEMA, load_into_store
+from tessera.plans.reviews import EXPORT_TIME_FORMAT, REVIEW_SCHEMA, load_into_store
 
 
 def start_reviews_load(
-    spark: SparkSession, landing_dir: str, store_root: str, checkpoint: str, available_now: bool = True
+    spark: SparkSession,
+    landing_dir: str,
+    store_root: str,
+    checkpoint: str,
+    available_now: bool = True,
+    time_format: str = EXPORT_TIME_FORMAT,
 ) -> StreamingQuery:
-    """Start the load; the exports are CSV with a header and multi-line quoted text."""
+    """Start the load; the exports are CSV with a header and multi-line quoted text, and
+    ``at``/``repliedAt`` are read as timestamps in ``time_format``."""
     exports = (
         spark.readStream.schema(REVIEW_SCHEMA)
         .option("header", True)
         .option("multiLine", True)
         .option("escape", '"')
+        .option("timestampFormat", time_format)
+        .option("recursiveFileLookup", True)
         .csv(landing_dir)
     )
 

@@ -64,11 +64,13 @@ def test_stream_loads_each_export_once(spark):
     root = tempfile.mkdtemp(prefix="reviews-stream-")
     landing, store, ckpt = (os.path.join(root, n) for n in ("landing", "store", "ckpt"))
     t = dt.datetime(2025, 1, 1, 12)
-    _export(spark, [("r1", "first", t, 1)]).write.mode("append").option("header", True).csv(landing)
+    _export(spark, [("r1", "first", t, 1)]).write.mode("append").option("header", True).option("timestampFormat", reviews.EXPORT_TIME_FORMAT).csv(landing)
     start_reviews_load(spark, landing, store, ckpt).awaitTermination()
-    _export(spark, [("r1", "second", t + dt.timedelta(hours=1), 2), ("r2", "b", t, 3)]).write.mode("append").option("header", True).csv(landing)
+    _export(spark, [("r1", "second", t + dt.timedelta(hours=1), 2), ("r2", "b", t, 3)]).write.mode("append").option("header", True).option("timestampFormat", reviews.EXPORT_TIME_FORMAT).csv(landing)
     start_reviews_load(spark, landing, store, ckpt).awaitTermination()
     start_reviews_load(spark, landing, store, ckpt).awaitTermination()
     table = VersionedTable(spark, store, reviews.REVIEW_SCHEMA)
-    assert {(r.reviewId, r.content) for r in table.read().collect()} == {("r1", "second"), ("r2", "b")}
+    stored = table.read().collect()
+    assert {(r.reviewId, r.content) for r in stored} == {("r1", "second"), ("r2", "b")}
+    assert {r.at for r in stored} == {t, t + dt.timedelta(hours=1)}
     assert len(table.versions()) == 2
