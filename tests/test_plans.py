@@ -77,3 +77,29 @@ def test_census_quartiles_use_bounded_state(spark):
     people = spark.createDataFrame([(1, 30, "r")], "person_id long, age int, race string")
     plan = _plan(census.age_profile(people))
     assert "percentile" in plan and "collect_list" not in plan
+
+
+def test_per_key_choices_are_partial_aggregates_not_windows(spark):
+    from pyspark.sql import functions as F
+
+    from tessera.operators.quality import mark_duplicates
+    from tessera.operators.relational import first_per_key
+    from tessera.operators.upsert import upsert
+
+    # one key holds a third of the rows
+    rows = spark.range(300).select(
+        F.when(F.col("id") % 3 == 0, F.lit(0)).otherwise(F.col("id")).alias("k"),
+        F.col("id").alias("pos"),
+        F.lit(None).cast("string").alias("reason"),
+    )
+    plans = {
+        "first_per_key": _plan(first_per_key(rows, ["k"], ["pos"])),
+        "upsert": _plan(upsert(rows.limit(0), rows, ["k"], [F.col("pos")])),
+        "mark_duplicates": _plan(mark_duplicates(rows, "k", ["pos"])),
+    }
+    for name, plan in plans.items():
+        assert "Window" not in plan, name
+        assert "partial_" in plan, name
+    picked = first_per_key(rows, ["k"], ["pos"]).where("k = 0").first()
+    assert picked.pos == 0
+    assert mark_duplicates(rows, "k", ["pos"]).where("reason IS NULL").count() == 201
