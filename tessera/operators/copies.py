@@ -25,7 +25,9 @@ def number_copies(
     # Grouping on the columns themselves keeps this a hash aggregation (only a count is
     # buffered); the content hash is computed once per distinct row afterwards.
     groups = df.groupBy(*df.columns).agg(F.count("*").alias("_n"))
-    key = F.sha2(F.to_json(F.struct(*[F.col(c) for c in df.columns])), 256)
+    # Times are rendered in UTC so the key does not depend on the session's time zone.
+    content = F.to_json(F.struct(*[F.col(c) for c in df.columns]), {"timeZone": "UTC"})
+    key = F.sha2(content, 256)
     keyed = groups.select(key.alias(key_name), F.struct(*[F.col(c) for c in df.columns]).alias("_row"), "_n")
     last_chunk = F.expr(f"(_n - 1) div {chunk}")
     chunks = keyed.select("*", F.explode(F.sequence(F.lit(0).cast("bigint"), last_chunk)).alias("_chunk"))

@@ -115,3 +115,15 @@ def test_publish_covers_every_ready_month(spark, sf001):
     assert stations.count() == sum(r.station_items for r in out)
     days = trips.read_item_batches(spark, f"{root}/items/daily_means", "Day: string, item: string")
     assert days.count() == bike.where("departure IS NOT NULL").select(F.date_format("departure", "yyyy-MM-dd")).distinct().count()
+
+
+def test_item_keys_do_not_depend_on_the_session_zone(spark):
+    from tessera.operators.copies import number_copies
+
+    df = spark.createDataFrame([(dt.datetime(2025, 5, 1, 10, 0, 11), "001")], "departure timestamp, departure_id string")
+    keys = []
+    for zone in ("UTC", "America/New_York"):
+        spark.conf.set("spark.sql.session.timeZone", zone)
+        keys.append(number_copies(df).first()._row_key)
+    spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert keys[0] == keys[1]
