@@ -87,6 +87,7 @@ def short_reviews(store: DataFrame, below: int = 5) -> DataFrame:
 
 def daily_review_score(store: DataFrame) -> DataFrame:
     """``date`` (epoch milliseconds of the UTC midnight) and the mean score of that day."""
+    use_utc(store.sparkSession)
     day = F.unix_millis(F.date_trunc("day", F.col("at")))
     return store.groupBy(day.alias("date")).agg(F.avg("score").alias("avg_score"))
 

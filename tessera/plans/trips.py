@@ -136,6 +136,7 @@ def month_label(ts) -> F.Column:
 
 def station_month_metrics(trips: DataFrame) -> DataFrame:
     """``StationId, DepartureCount, ReturnCount, Month`` per station and departure month, zero-filled."""
+    use_utc(trips.sparkSession)
     dated = trips.where(F.col("departure").isNotNull()).withColumn("Month", month_label(F.col("departure")))
     events = station_events(dated, "Month").where(F.col("station_id").isNotNull())
     return events.groupBy("station_id", "Month").agg(
@@ -162,6 +163,7 @@ def daily_trip_averages(trips: DataFrame, nulls_as_zero: bool = True) -> DataFra
     With ``nulls_as_zero`` a missing measure counts as 0 and lowers the mean;
     otherwise it is left out of that mean.
     """
+    use_utc(trips.sparkSession)
     dated = trips.where(F.col("departure").isNotNull())
     aggs = []
     for m in MEASURES:
@@ -193,6 +195,7 @@ def split_by_month(trips: DataFrame, path: str) -> None:
     satisfies the writer's partition-column ordering, so no second sort can shuffle the
     rows of a month; part files read in name order are in departure order.
     """
+    use_utc(trips.sparkSession)
     dated = trips.where(F.col("departure").isNotNull()).select(
         *TRIP_COLUMNS,
         F.year("departure").alias("year"),
@@ -236,6 +239,7 @@ def trip_items(trips: DataFrame) -> DataFrame:
     as text; ``Index`` (range key) is the content hash of the trip plus its ordinal
     among identical trips, so a rerun writes the same keys and never duplicates trips.
     """
+    use_utc(trips.sparkSession)
     dated = trips.where(F.col("departure").isNotNull()).select(*TRIP_COLUMNS)
     numbered = number_copies(dated)
     index = F.concat_ws("-", F.col("_row_key"), F.col("_copy").cast("string"))

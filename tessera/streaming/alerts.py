@@ -29,6 +29,8 @@ from tessera.sinks.append_log import AppendLog
 from tessera.sinks.versioned import VersionedTable
 
 MINUTE_TYPE = "common_fatal_error"
+# Message times are ISO-8601 UTC text with milliseconds and a trailing Z.
+UTC_JSON = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSXXX"}
 BUNDLE_TYPE = "bundle_id_fatal_error"
 MESSAGE_KEYS = ["type", "start", "end", "errorCount"]
 OPTIONAL_KEYS = ["bundle_id"]
@@ -104,7 +106,7 @@ def alert_messages(counts: DataFrame, type_name: str, keys: Sequence[str] = ())
     left out of the JSON.
     """
     typed = counts.select(F.lit(type_name).alias("type"), *keys, "start", "end", "errorCount")
-    body = F.to_json(F.struct("type", *keys, "start", "end", "errorCount"))
+    body = F.to_json(F.struct("type", *keys, "start", "end", "errorCount"), UTC_JSON)
     return typed.withColumn("value", body)
 
 
@@ -271,7 +273,7 @@ def latest_messages(spark: SparkSession, messages_dir: str, keys: Sequence[str]
         [F.col("_batch"), F.col("errorCount")],
     )
     out = final.select("type", *keys, "start", "end", "errorCount")
-    return out.withColumn("value", F.to_json(F.struct("type", *keys, "start", "end", "errorCount")))
+    return out.withColumn("value", F.to_json(F.struct("type", *keys, "start", "end", "errorCount"), UTC_JSON))
 
 
 def read_outbox(spark: SparkSession, outbox_root: str) -> DataFrame:
