@@ -83,14 +83,14 @@ class Words:
         return np.concatenate(([0], np.cumsum(self.per_row())))
 
 
-def slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[int, pa.Array]]:
-    """Cut a string array into runs of rows of at most ``limit`` bytes, or of one longer row."""
+def slices(texts: pa.Array, limit: int = SLICE_BYTES, rows: int = 1 << 16) -> Iterator[tuple[int, pa.Array]]:
+    """Cut a string array into runs of at most ``rows`` rows and ``limit`` bytes, or of one longer row."""
     sizes = pc.binary_length(texts).fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64)
     ends = np.cumsum(sizes)
     start = 0
     while start < len(texts):
         before = ends[start - 1] if start else 0
-        stop = max(start + 1, int(np.searchsorted(ends, before + limit, side="right")))
+        stop = max(start + 1, min(start + rows, int(np.searchsorted(ends, before + limit, side="right"))))
         yield start, texts.slice(start, stop - start)
         start = stop
 
