@@ -24,6 +24,8 @@ MAX_REPEATS = 3
 BLOCK_WORDS = 64
 GROUP_ROWS = 256
 SLOTS_TOGETHER = 4096
+#: Up to this many rows of about 50 bytes are sent to every task.
+FEW_SOURCES = 20_000
 GOLDEN = (sqrt(5) - 1) / 2
 
 
@@ -33,42 +35,51 @@ def count_words(text: Column) -> Column:
 
 
 def source_targets(sizes: DataFrame, weights: tuple[float, ...] = WEIGHTS, max_repeats: int = MAX_REPEATS) -> DataFrame:
-    """source, source_size, target, and low and high, its part of the weights from 0 to 1.
+    """source, nth (its place from 1), source_size, target, and low and high, its part of the mix from 0 to 1.
 
     sizes: source and size. The sources in order, null last, have the ``weights`` in turn and share
     the size of all. None gets more than ``max_repeats`` times its own size; the rest is shared
     again by weight. There is one row for each source.
     """
     total = sizes.groupBy("source").agg(F.sum("size").alias("source_size"))
-    turn = (F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1) % len(weights) + 1
-    total = total.withColumn("weight", F.element_at(F.array(*map(F.lit, map(float, weights))), turn.cast("int")))
+    total = total.withColumn("nth", F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))))
+    turn = ((F.col("nth") - 1) % len(weights) + 1).cast("int")
+    total = total.withColumn("weight", F.element_at(F.array(*map(F.lit, map(float, weights))), turn))
     total = total.withColumn("most", F.col("source_size") * F.lit(float(max_repeats)))
-    by_room = Window.orderBy(F.col("most") / F.col("weight"), F.asc_nulls_last("source"))
+    by_room = Window.orderBy(F.col("most") / F.col("weight"), "nth")
     before, onward = by_room.rowsBetween(Window.unboundedPreceding, -1), by_room.rowsBetween(0, Window.unboundedFollowing)
     every = Window.partitionBy()
     share = (F.sum("source_size").over(every) - F.coalesce(F.sum("most").over(before), F.lit(0.0))) / F.sum("weight").over(onward)
     total = total.withColumn("share", share).withColumn("share", F.max("share").over(every))
     total = total.withColumn("target", F.least("most", F.col("share") * F.col("weight")))
-    up_to = Window.orderBy(F.asc_nulls_last("source")).rowsBetween(Window.unboundedPreceding, 0)
-    total = total.withColumns({"high": F.sum("target").over(up_to), "all": F.sum("target").over(every)})
+    up_to = Window.orderBy("nth").rowsBetween(Window.unboundedPreceding, 0)
+    total = total.withColumns({"high": F.sum("target").over(up_to), "all": F.greatest(F.sum("target").over(every), F.lit(1e-9))})
     low, high = ((F.col("high") - x) / F.col("all") for x in (F.col("target"), F.lit(0.0)))
-    return total.where("all > 0").select("source", "source_size", "target", low.alias("low"), high.alias("high"))
+    return total.select("source", "nth", "source_size", "target", low.alias("low"), high.alias("high"))
 
 
-def schedule(spark: SparkSession, targets: DataFrame, slots: int) -> DataFrame:
-    """slot, source and place (how many slots the source had before), for the first ``slots`` slots."""
+def _before(rows: DataFrame, group: str) -> DataFrame:
+    """``rows`` (nth, group, n: a running count or sum within nth and group) with before, what earlier groups of nth add up to."""
+    earlier = Window.partitionBy("nth").orderBy(group).rowsBetween(Window.unboundedPreceding, -1)
+    sums = rows.groupBy("nth", group).agg(F.max("n").alias("all")).withColumn("before", F.coalesce(F.sum("all").over(earlier), F.lit(0)))
+    return rows.join(sums.drop("all"), ["nth", group])
+
+
+def schedule(targets: DataFrame, slots: int) -> DataFrame:
+    """slot, nth, place (how many slots the source had before) and the columns of ``targets``, for the first ``slots`` slots."""
     cells, far = 4096, 1 << 20
     slot = F.col("id")
     point = F.pmod(F.floor(slot / far) * (far * GOLDEN % 1) + slot % far * GOLDEN, F.lit(1.0))
-    points = spark.range(slots).select(slot.alias("slot"), point.alias("point")).withColumn("cell", F.floor(F.col("point") * cells))
+    points = targets.sparkSession.range(slots).select(slot.alias("slot"), point.alias("point")).withColumn("cell", F.floor(F.col("point") * cells))
     parts = targets.where("high > low").withColumn("cell", F.explode(F.sequence(F.floor(F.col("low") * cells), F.floor(F.col("high") * cells))))
-    taken = points.join(parts, "cell").where("point >= low AND point < high").select("slot", "source", F.floor(F.col("slot") / SLOTS_TOGETHER).alias("stretch"))
-    within = Window.partitionBy("source", "stretch").orderBy("slot")
-    before = Window.partitionBy("source").orderBy("stretch").rowsBetween(Window.unboundedPreceding, -1)
-    sums = taken.groupBy("source", "stretch").agg(F.count("*").alias("n")).withColumn("before", F.coalesce(F.sum("n").over(before), F.lit(0)))
-    taken = taken.withColumn("within", F.row_number().over(within) - 1)
-    same = taken["source"].eqNullSafe(sums["source"]) & (taken["stretch"] == sums["stretch"])
-    return taken.join(sums, same).select("slot", taken["source"], (F.col("before") + F.col("within")).alias("place"))
+    taken = points.join(_small(parts, targets), "cell").where("point >= low AND point < high").withColumn("stretch", F.floor(F.col("slot") / SLOTS_TOGETHER))
+    within = F.row_number().over(Window.partitionBy("nth", "stretch").orderBy("slot"))
+    return _before(taken.withColumn("n", within), "stretch").withColumn("place", F.col("before") + F.col("n") - 1)
+
+
+def _small(table: DataFrame, targets: DataFrame) -> DataFrame:
+    """``table``, sent to all tasks if there are few sources; joined like any other table if there are many."""
+    return F.broadcast(table) if targets.count() <= FEW_SOURCES else table
 
 
 def mix_sources(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, max_repeats: int = MAX_REPEATS) -> DataFrame:
@@ -80,38 +91,33 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, max_repea
     agree. A null source is a source of its own. Repeated rows are separate documents. If no text
     has a word, all numbers are 0. Other columns are not read.
     """
-    spark = docs.sparkSession
-    checkpoint_root(spark)
+    checkpoint_root(docs.sparkSession)
     sized = docs.select("doc_id", "source", count_words(F.col("text")).alias("size")).withColumn("row", F.monotonically_increasing_id()).checkpoint()
     rows, words = sized.agg(F.count("*"), F.coalesce(F.sum("size"), F.lit(0))).first()
     targets = source_targets(sized, weights, max_repeats).checkpoint()
 
-    sized = sized.withColumn("order", F.xxhash64("doc_id", F.lit("mix"))).withColumn("part", F.pmod("order", F.lit(1 + rows // GROUP_ROWS)))
-    within = Window.partitionBy("source", "part").orderBy("order", "doc_id", "size", "row").rowsBetween(Window.unboundedPreceding, 0)
-    before = Window.partitionBy("source").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    parts = sized.groupBy("source", "part").agg(F.sum("size").alias("n")).withColumn("before", F.coalesce(F.sum("n").over(before), F.lit(0)))
-    parts = parts.alias("p").join(targets.alias("t"), F.expr("p.source <=> t.source"), "left").select("p.*", "source_size", "target")
-    placed = sized.withColumn("end", F.sum("size").over(within)).alias("d").join(parts.alias("p"), F.expr("d.source <=> p.source AND d.part = p.part"))
-    end = F.col("before") + F.col("end")
-    placed = placed.select("row", "doc_id", "d.source", "size", F.coalesce("source_size", F.lit(0)).alias("source_size"), F.coalesce("target", F.lit(0.0)).alias("target"), (end - F.col("size")).alias("start"), end.alias("end"))
-
-    slots = schedule(spark, targets, words * 9 // (8 * BLOCK_WORDS) + 64 if words else 0)
-    blocks, wanted = F.ceil(F.col("source_size") / BLOCK_WORDS), F.floor("target")
-    slots = slots.alias("s").join(targets.alias("t"), F.expr("s.source <=> t.source")).select("s.source", "place", "source_size", blocks.alias("blocks"), wanted.alias("wanted"))
-    slots = slots.withColumns({"block": F.col("place") % F.col("blocks"), "round": F.floor(F.col("place") / F.col("blocks"))})
-    room = F.col("wanted") - F.col("round") * F.col("source_size") - F.col("block") * BLOCK_WORDS
+    known = _small(targets.select("source", "nth", "source_size", "target"), targets).alias("t")
+    placed = sized.alias("d").join(known, F.expr("d.source <=> t.source")).drop("source")
+    placed = placed.withColumn("order", F.xxhash64("doc_id", F.lit("mix"))).withColumn("part", F.pmod("order", F.lit(1 + rows // GROUP_ROWS)))
+    within = Window.partitionBy("nth", "part").orderBy("order", "doc_id", "size", "row").rowsBetween(Window.unboundedPreceding, 0)
+    placed = _before(placed.withColumn("n", F.sum("size").over(within)), "part").withColumn("end", F.col("before") + F.col("n"))
+    placed = placed.withColumn("start", F.col("end") - F.col("size"))
+
+    slots = schedule(targets, words * 9 // (8 * BLOCK_WORDS) + 64 if words else 0)
+    blocks = F.ceil(F.col("source_size") / BLOCK_WORDS)
+    slots = slots.select("nth", (F.col("place") % blocks).alias("block"), F.floor(F.col("place") / blocks).alias("round"), "source_size", "target")
+    room = F.floor("target") - F.col("round") * F.col("source_size") - F.col("block") * BLOCK_WORDS
     slots = slots.withColumn("room", F.least(room, F.lit(BLOCK_WORDS))).where("room > 0")
     whole = F.col("room") == BLOCK_WORDS
-    used = slots.groupBy("source", "block").agg(F.count(F.when(whole, 1)).alias("times"), F.max(F.when(~whole, F.col("room"))).alias("part"))
+    used = slots.groupBy("nth", "block").agg(F.count(F.when(whole, 1)).alias("times"), F.max(F.when(~whole, F.col("room"))).alias("rest"))
 
     first, last = (F.floor(x / BLOCK_WORDS) for x in (F.col("start"), F.col("end") - 1))
-    cut = placed.where("size > 0").select("row", "source", "start", "end", F.explode(F.sequence(first, last)).alias("block"))
-    begin = F.col("d.block") * BLOCK_WORDS
-    low = F.greatest("start", begin)
-    overlap = lambda stop: F.greatest(F.least("end", stop) - low, F.lit(0))
-    taken = F.col("times") * overlap(begin + BLOCK_WORDS) + overlap(begin + F.coalesce("u.part", F.lit(0)))
-    took = cut.alias("d").join(used.alias("u"), F.expr("d.source <=> u.source AND d.block = u.block")).groupBy("row").agg(F.sum(taken).alias("taken"))
-    return placed.join(took, "row", "left").select("doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken"))
+    cut = placed.withColumn("block", F.explode(F.sequence(first, F.greatest(first, last)))).join(used, ["nth", "block"], "left")
+    begin = F.col("block") * BLOCK_WORDS
+    overlap = lambda stop: F.greatest(F.least("end", stop) - F.greatest("start", begin), F.lit(0))
+    taken = F.coalesce("times", F.lit(0)) * overlap(begin + BLOCK_WORDS) + overlap(begin + F.coalesce("rest", F.lit(0)))
+    same = ("doc_id", "size", "source_size", "target")
+    return cut.groupBy("row").agg(*(F.first(x).alias(x) for x in same), F.sum(taken).cast("long").alias("taken")).drop("row")
 
 
 def run_source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
