@@ -83,7 +83,7 @@ class KernelRidge:
 def identify_language(docs: DataFrame, examples: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> DataFrame:
     """``docs`` with language and language_score, from 0 to 1.
 
-    examples: doc_id, text and label, the known language; at most ``per_language`` rows of each
+    examples: doc_id, text and label, the known language; about ``per_language`` rows of each
     are used to fit. Every text is judged whole. A text that is null or has no letter, and every
     text if there are no examples, gets the language ``und`` and the score 0. Columns named like
     the added ones are replaced.

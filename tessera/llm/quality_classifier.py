@@ -102,7 +102,7 @@ def _fit(sample: pd.DataFrame) -> FactorisationMachine:
 def score_quality(docs: DataFrame, labels: DataFrame, per_label: int = SAMPLE_PER_LABEL) -> DataFrame:
     """``docs`` (doc_id, text, n_chars) with quality, from 0 to 1, and is_good.
 
-    labels: doc_id and label, 1 for good documents. At most ``per_label`` rows of either label are
+    labels: doc_id and label, 1 for good documents. About ``per_label`` rows of either label are
     used to fit. Every text is scored whole. A null or empty text is scored by its sizes alone; a
     null n_chars is counted from the text. Without labels of both kinds the score is the share of
     good labels, or a half without any. Columns named like the added ones are replaced.

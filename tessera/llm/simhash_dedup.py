@@ -20,7 +20,7 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm.columns import add_columns
@@ -152,9 +152,10 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bit
     marked = fingerprints(docs.select("doc_id", "text"), shingle_words).select("doc_id", "fingerprint").checkpoint()
     distinct = marked.groupBy("fingerprint").agg(F.min("doc_id").alias("first")).checkpoint()
     parts = connected_components(fingerprint_links(distinct.select("fingerprint"), max_bits)).withColumnRenamed("node", "fingerprint")
-    joined = distinct.join(parts, "fingerprint", "left").withColumn("component", F.coalesce("component", "fingerprint"))
-    smallest = joined.withColumn("component_id", F.min("first").over(Window.partitionBy("component")))
-    return marked.join(smallest.select("fingerprint", "component_id"), "fingerprint").select("doc_id", "fingerprint", "component_id")
+    smallest = parts.join(distinct, "fingerprint").groupBy("component").agg(F.min("first").alias("smallest"))
+    linked = parts.join(smallest, "component").select("fingerprint", "smallest")
+    named = distinct.join(linked, "fingerprint", "left").select("fingerprint", F.coalesce("smallest", "first").alias("component_id"))
+    return marked.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
 def run_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -149,7 +149,7 @@ def fit(sample: pd.DataFrame) -> CompressionDistance | Constant:
 def score_toxicity(docs: DataFrame, labels: DataFrame, per_label: int = SAMPLE_PER_LABEL) -> DataFrame:
     """``docs`` with toxicity, from 0 to 1, and is_toxic.
 
-    labels: doc_id and label, 1 for toxic documents. At most ``per_label`` rows of either label
+    labels: doc_id and label, 1 for toxic documents. About ``per_label`` rows of either label
     are used to fit. Every text is scored whole; a null or empty text, or one without letters,
     gets the score of a text without toxic windows. Without labels of both kinds the score is the
     share of toxic labels. Columns named like the added ones are replaced.
