@@ -31,7 +31,7 @@ _DOTTED = re.compile(r"[0-9]+(?:\.[0-9]+)*")
 _DIGITS = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PLUS = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _IBAN = re.compile(r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b")
-_LOCAL = re.compile(r"(?<![0-9.+-])\(?[0-9]{2,5}\)?[ /-][0-9]{3,4}[ -]?[0-9]{3,5}(?![0-9.-])")
+_LOCAL = re.compile(r"(?<![0-9.+-])\(?[0-9]{2,5}\)?[ /-][0-9]{3,4}[ -]?[0-9]{3,5}(?![.-]?[0-9])")
 _NOT_DIGIT = re.compile(r"[^0-9]")
 
 _SPEAKS_FOR = {
