@@ -18,9 +18,9 @@ def number_copies(
 
     The pair (hash, ordinal) is unique per row and the same on every run over the same
     input, unlike a random UUID or ``monotonically_increasing_id``. Identical rows are
-    counted with a partial aggregate, then re-expanded in chunks of ``chunk`` ordinals
-    spread over tasks, so a group of copies holding a third of the table is never
-    produced by one task.
+    counted with a partial aggregate, then re-expanded. Groups of more than ``chunk``
+    copies are cut into chunks that are spread over tasks, so a group holding a third of
+    the table is never produced by one task; all others are expanded where they are.
     """
     # Grouping on the columns themselves keeps this a hash aggregation (only a count is
     # buffered); the content hash is computed once per distinct row afterwards.
@@ -33,7 +33,7 @@ def number_copies(
     chunks = keyed.select("*", F.explode(F.sequence(F.lit(0).cast("bigint"), last_chunk)).alias("_chunk"))
     first = F.col("_chunk") * chunk + 1
     last = F.least(F.col("_n"), (F.col("_chunk") + 1) * chunk)
-    expanded = chunks.repartition(key_name, "_chunk").select(
-        key_name, "_row", F.explode(F.sequence(first, last)).alias(ordinal_name)
-    )
+    copies = [key_name, "_row", F.explode(F.sequence(first, last)).alias(ordinal_name)]
+    many = F.col("_n") > chunk
+    expanded = chunks.where(~many).select(*copies).union(chunks.where(many).repartition(key_name, "_chunk").select(*copies))
     return expanded.select(key_name, ordinal_name, *[F.col(f"_row.{c}").alias(c) for c in df.columns])

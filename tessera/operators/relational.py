@@ -14,6 +14,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+FEW_GROUPS = 1000
+
+
 def ranked_top_k(df: DataFrame, order: Sequence[Column], k: int, rank_col: str = "rank") -> DataFrame:
     """First ``k`` rows in ``order`` numbered 1..k.
 
@@ -52,10 +55,13 @@ def with_group_agg(df: DataFrame, keys: Sequence[str], agg: Column, name: str) -
 
     Written as a partial aggregate joined back instead of a window over the group:
     a window would move every row of a hot group to one task, whereas the aggregate
-    is combined map-side and the join side is one row per group, which adaptive
-    execution broadcasts when its measured size is small.
+    is combined map-side and the join side is one row per group. Up to ``FEW_GROUPS``
+    groups are sent to every task, so ``df`` is not shuffled; more are joined like any table.
     """
     groups = df.groupBy(*keys).agg(agg.alias(name))
+    few = groups.limit(FEW_GROUPS + 1).collect()
+    if len(few) <= FEW_GROUPS:
+        groups = F.broadcast(df.sparkSession.createDataFrame(few, groups.schema))
     g = groups.select(*[F.col(k).alias(f"_g_{k}") for k in keys], name)
     cond = None
     for k in keys:

@@ -107,7 +107,7 @@ def sync_month_by_month(spark: SparkSession, lines: DataFrame, table_root: str)
     table = VersionedTable(spark, table_root, CATALOG_SCHEMA)
     snapshots_path = f"{table_root}/_snapshots"
     all_snapshots(lines).write.mode("overwrite").partitionBy("month").parquet(snapshots_path)
-    stored = spark.read.parquet(snapshots_path)
+    stored = spark.read.schema(StructType([*CATALOG_SCHEMA.fields, StructField("month", StringType())])).parquet(snapshots_path)
     ordered = sorted(r.month for r in stored.select("month").distinct().collect())
     if not ordered:
         return table.read()

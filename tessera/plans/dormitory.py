@@ -21,7 +21,7 @@ from pyspark.sql.types import BooleanType, DateType, IntegerType, StringType, St
 
 from tessera.operators.quality import first_failure, mark_duplicates
 from tessera.operators.relational import ranked_top_k
-from tessera.session import use_utc, work_dir
+from tessera.session import checkpoint_root, use_utc, work_dir
 from tessera.sinks.files import read_json_array, write_json_array, write_xml
 from tessera.sinks.versioned import VersionedTable
 from tessera.sources.tables import read_table
@@ -30,7 +30,7 @@ INT32_MIN, INT32_MAX = -(2**31), 2**31 - 1
 ROOM_NAME_MAX = 100
 STUDENT_NAME_MAX = 150
 SEXES = ["F", "M"]
-BIRTHDAY_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}(T([01][0-9]|2[0-3])(:[0-5][0-9](:[0-5][0-9](\.[0-9]{1,6})?)?)?)?$"
+BIRTHDAY_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}(T([01][0-9]|2[0-3])(:[0-5][0-9](:[0-5][0-9](\.[0-9]{1,6})?)?)?)?\z"
 
 ROOMS_SCHEMA = StructType([StructField("id", IntegerType()), StructField("name", StringType())])
 STUDENTS_SCHEMA = StructType(
@@ -107,55 +107,55 @@ def student_rules() -> list[tuple[Column, str]]:
     ]
 
 
-def _parsed(records: DataFrame, kind: str, prefix: str) -> DataFrame:
-    return records.where(F.col("source_file").startswith(prefix)).select(
-        "source_file", F.col("position").cast("int").alias("position"), F.lit(kind).alias("kind"),
-        F.try_parse_json("record").alias("_v"),
-    )
-
+def check_records(records: DataFrame) -> DataFrame:
+    """One outcome row per record from the record alone: its kind, the first failed rule, and its typed values.
 
-def _typed(df: DataFrame) -> DataFrame:
-    ok = F.col("reason").isNull()
+    The file name gives the kind; a record of any other file is rejected. Duplicate ids and
+    unknown rooms are found later, on these typed rows, so the JSON is parsed only here.
+    """
+    file = F.col("source_file")
+    kind = F.when(file.startswith("rooms-"), "room").when(file.startswith("students-"), "student")
+    parsed = records.select("source_file", F.col("position").cast("int").alias("position"), kind.alias("kind"), F.try_parse_json("record").alias("_v"))
+    is_room, is_student = F.col("kind") == "room", F.col("kind") == "student"
+    reason = F.when(is_room, first_failure(room_rules())).when(is_student, first_failure(student_rules())).otherwise("unknown kind of file")
     birthday = F.try_to_date(F.substring(_get("birthday", "string"), 1, 10), "yyyy-MM-dd")
-    return df.select(
-        "source_file",
-        "position",
-        "kind",
-        ok.alias("accepted"),
-        "reason",
-        F.when(ok, _get("id", "int")).alias("id"),
-        F.when(ok, _get("name", "string")).alias("name"),
-        F.when(ok & (F.col("kind") == "student"), birthday).alias("birthday"),
-        F.when(ok & (F.col("kind") == "student"), _get("sex", "string")).alias("sex"),
-        F.when(ok & (F.col("kind") == "student"), _get("room", "int")).alias("room"),
+    return _accepted_only(
+        parsed.select(
+            "source_file",
+            "position",
+            "kind",
+            reason.alias("reason"),
+            _get("id", "int").alias("id"),
+            _get("name", "string").alias("name"),
+            F.when(is_student, birthday).alias("birthday"),
+            F.when(is_student, _get("sex", "string")).alias("sex"),
+            F.when(is_student, _get("room", "int")).alias("room"),
+        )
     )
 
 
-def validate_rooms(records: DataFrame, stored_ids: DataFrame | None = None) -> DataFrame:
-    """Per room record: accepted or the first failed rule; later copies of an id are duplicates."""
-    rooms = _parsed(records, "room", "rooms-").withColumn("reason", first_failure(room_rules()))
-    rooms = rooms.withColumn("_id", F.when(F.col("reason").isNull(), _get("id", "int")))
-    rooms = mark_duplicates(rooms, "_id", ["source_file", "position"], existing=stored_ids)
-    return _typed(rooms)
+def _accepted_only(df: DataFrame) -> DataFrame:
+    """The outcome columns, with values only where there is no reason against the record."""
+    ok = F.col("reason").isNull()
+    values = [F.when(ok, F.col(x)).alias(x) for x in STUDENTS_SCHEMA.fieldNames()]
+    return df.select("source_file", "position", "kind", ok.alias("accepted"), "reason", *values)
 
 
-def validate_students(records: DataFrame, room_ids: DataFrame, stored_ids: DataFrame | None = None) -> DataFrame:
-    """Per student record: accepted or the first failed rule.
+def settle_rooms(checked: DataFrame, stored_ids: DataFrame | None = None) -> DataFrame:
+    """Rooms among checked records; later copies of an id, and stored ids, are duplicates."""
+    rooms = checked.where("kind = 'room'")
+    return _accepted_only(mark_duplicates(rooms, "id", ["source_file", "position"], existing=stored_ids))
 
-    Row rules come first, then the room must be an accepted room, then later valid
-    copies of an id are rejected as duplicates.
-    """
-    students = _parsed(records, "student", "students-").withColumn("reason", first_failure(student_rules()))
-    rooms = room_ids.select(F.col("id").alias("_room")).distinct().withColumn("_room_ok", F.lit(True))
+
+def settle_students(checked: DataFrame, room_ids: DataFrame, stored_ids: DataFrame | None = None) -> DataFrame:
+    """Students among checked records: the room must be an accepted one, then later copies of an id are duplicates."""
+    students = checked.where("kind = 'student'")
+    rooms = room_ids.select(F.col("id").alias("room")).distinct().withColumn("_room_ok", F.lit(True))
     # Only rows that passed the row rules are joined to the rooms; the rest keep their reason.
-    passed = students.where(F.col("reason").isNull()).withColumn("_room", _get("room", "int"))
-    checked = passed.join(rooms, "_room", "left").withColumn(
-        "reason", F.when(F.col("_room_ok").isNull(), F.lit("unknown room"))
-    ).drop("_room", "_room_ok")
-    students = checked.unionByName(students.where(F.col("reason").isNotNull()))
-    students = students.withColumn("_id", F.when(F.col("reason").isNull(), _get("id", "int")))
-    students = mark_duplicates(students, "_id", ["source_file", "position"], existing=stored_ids)
-    return _typed(students)
+    joined = students.where("accepted").join(rooms, "room", "left")
+    passed = joined.withColumn("reason", F.when(F.col("_room_ok").isNull(), F.lit("unknown room"))).select(*students.columns)
+    every = passed.unionByName(students.where("NOT accepted"))
+    return _accepted_only(mark_duplicates(every, "id", ["source_file", "position"], existing=stored_ids))
 
 
 class DormStore:
@@ -177,29 +177,28 @@ class DormStore:
 def dorm_load(spark: SparkSession, records: DataFrame, store_root: str) -> DataFrame:
     """Validate and insert one delivery of records; return one outcome row per record.
 
-    Rooms are validated first and their outcome written; students are then checked
-    against the rooms accepted so far and written too. The stored tables (rooms and
-    students gain the accepted rows, rejects gain the rejected ones, each as a new
-    version) are derived from the written outcome, so each record is validated once.
+    The records are parsed and checked once, and that is written. Duplicates and rooms are
+    settled on the written rows: first rooms, then students against the rooms accepted so far.
+    The stored tables (rooms and students gain the accepted rows, rejects gain the rejected
+    ones, each as a new version) are derived from the written outcome.
     """
     store = DormStore(spark, store_root)
     store.ensure()
     version = (store.rooms.latest_version() or 0) + 1
     old_rooms, old_students = store.rooms.read(), store.students.read()
-    outcome_path = f"{store.outcomes}/v={version}"
 
-    rooms = validate_rooms(records, old_rooms.select("id"))
-    rooms.write.mode("overwrite").parquet(f"{outcome_path}/kind=room")
-    rooms = spark.read.schema(OUTCOME_SCHEMA).parquet(f"{outcome_path}/kind=room")
-    new_rooms = rooms.where("accepted").select(*ROOMS_SCHEMA.fieldNames())
-    store.rooms.write(old_rooms.unionByName(new_rooms), version)
+    def written(df: DataFrame, name: str) -> DataFrame:
+        path = f"{store.outcomes}/v={version}/{name}"
+        df.write.mode("overwrite").parquet(path)
+        return spark.read.schema(OUTCOME_SCHEMA).parquet(path)
 
-    students = validate_students(records, store.rooms.read(version).select("id"), old_students.select("id"))
-    students.write.mode("overwrite").parquet(f"{outcome_path}/kind=student")
-    students = spark.read.schema(OUTCOME_SCHEMA).parquet(f"{outcome_path}/kind=student")
+    checked = written(check_records(records), "checked")
+    rooms = written(settle_rooms(checked, old_rooms.select("id")), "rooms")
+    store.rooms.write(old_rooms.unionByName(rooms.where("accepted").select(*ROOMS_SCHEMA.fieldNames())), version)
+    students = written(settle_students(checked, store.rooms.read(version).select("id"), old_students.select("id")), "students")
     store.students.write(old_students.unionByName(students.where("accepted").select(*STUDENTS_SCHEMA.fieldNames())), version)
 
-    outcome = rooms.unionByName(students)
+    outcome = rooms.unionByName(students).unionByName(checked.where("kind IS NULL"))
     store.rejects.write(store.rejects.read().unionByName(outcome.where(~F.col("accepted"))), version)
     return outcome
 
@@ -275,10 +274,10 @@ _STR_OK = "coalesce(json_type(record, '$.{f}') = 'VARCHAR', false)"
 OUTCOME_SQL = rf"""
 WITH parsed AS (
   SELECT source_file, position, record,
-         CASE WHEN starts_with(source_file, 'rooms-') THEN 'room' ELSE 'student' END AS kind,
+         CASE WHEN starts_with(source_file, 'rooms-') THEN 'room' WHEN starts_with(source_file, 'students-') THEN 'student' END AS kind,
          coalesce(json_valid(record) AND json_type(record) = 'OBJECT', false) AS is_object,
          json_extract_string(record, '$.birthday') AS bday_text
-  FROM dorm_records WHERE starts_with(source_file, 'rooms-') OR starts_with(source_file, 'students-')),
+  FROM dorm_records),
 rules AS (
   SELECT *,
     CASE
@@ -309,7 +308,8 @@ student_first AS (
   FROM students_fk),
 outcome AS (
   SELECT source_file, position, kind, reason1 AS reason, id0, record, room0 FROM room_first
-  UNION ALL SELECT source_file, position, kind, reason1, id0, record, room0 FROM student_first)
+  UNION ALL SELECT source_file, position, kind, reason1, id0, record, room0 FROM student_first
+  UNION ALL SELECT source_file, position, kind, 'unknown kind of file', id0, record, room0 FROM rules WHERE kind IS NULL)
 SELECT source_file, position, kind, reason IS NULL AS accepted, reason,
        CASE WHEN reason IS NULL THEN id0 END AS id,
        CASE WHEN reason IS NULL THEN json_extract_string(record, '$.name') END AS name,
@@ -351,10 +351,11 @@ def run_dorm_load(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def accepted_students(records: DataFrame) -> DataFrame:
-    """The students a load of ``records`` into empty tables accepts, without writing anything."""
-    rooms = validate_rooms(records).where("accepted").select("id")
-    students = validate_students(records, rooms).where("accepted")
-    return students.select(*STUDENTS_SCHEMA.fieldNames())
+    """The students a load of ``records`` into empty tables accepts, without storing them."""
+    checkpoint_root(records.sparkSession)
+    checked = check_records(records).checkpoint()
+    students = settle_students(checked, settle_rooms(checked).where("accepted").select("id"))
+    return students.where("accepted").select(*STUDENTS_SCHEMA.fieldNames())
 
 
 def _students(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -15,14 +15,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType, TimestampType
+from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, StructField, StructType, TimestampType
 
 from tessera.functions.items import number_attribute, string_attribute, typed_item
 from tessera.functions.naming import pascal_case
 from tessera.operators.copies import number_copies
-from tessera.session import use_utc, work_dir
-from tessera.sinks.files import CSV_WRITE_OPTIONS, publish_single_files
-from tessera.sources.files import file_listing
+from tessera.session import checkpoint_root, use_utc, work_dir
+from tessera.sinks.files import CSV_WRITE_OPTIONS, publish_single_files, read_csv
+from tessera.sources.files import CSV_READ_OPTIONS, file_listing
 from tessera.sources.tables import read_table
 
 # Column layout of a monthly trip CSV file, in file order.
@@ -45,6 +45,7 @@ TRIP_SCHEMA = StructType(
     ]
 )
 TRIP_COLUMNS = [f.name for f in TRIP_SCHEMA.fields]
+MONTH_FOLDER_SCHEMA = StructType([*TRIP_SCHEMA.fields, StructField("year", IntegerType()), StructField("month", IntegerType())])
 MEASURES = ["distance_m", "duration_sec", "avg_speed_km_h", "air_temperature_deg_c"]
 
 METRICS_FILE_SCHEMA = StructType(
@@ -120,15 +121,17 @@ def publish_station_flow(spark: SparkSession, flow: DataFrame, target_dir: str)
 
 def read_station_flow(spark: SparkSession, target_dir: str) -> DataFrame:
     """Read the published monthly metric files back, recovering each file's month from its name."""
-    df = (
-        spark.read.schema(METRICS_FILE_SCHEMA)
-        .option("header", True)
-        .csv(f"{target_dir.rstrip('/')}/*_metrics.csv")
-    )
+    df = spark.read.schema(METRICS_FILE_SCHEMA).options(**CSV_READ_OPTIONS, pathGlobFilter="*_metrics.csv").csv(target_dir)
     source = F.regexp_replace(F.col("_metadata.file_name"), r"_metrics\.csv$", ".csv")
     return df.select(source.alias("source_file"), "station_id", "departure_count", "return_count")
 
 
+def station_flow_from_files(spark: SparkSession, trips_dir: str, target_dir: str) -> None:
+    """The monthly job: read the trip files with their declared schema and publish each month's station metrics."""
+    trips = read_csv(spark, trips_dir, TRIP_SCHEMA).select("departure_id", "return_id", F.col("_metadata.file_name").alias("source_file"))
+    publish_station_flow(spark, station_flow(trips), target_dir)
+
+
 def month_label(ts) -> F.Column:
     """'YYYY-M-01' with an unpadded month, e.g. '2025-6-01'."""
     return F.format_string("%d-%d-01", F.year(ts), F.month(ts))
@@ -191,7 +194,7 @@ def split_by_month(trips: DataFrame, path: str) -> None:
     """Write trips with a departure time into ``year=/month=`` folders, ordered by departure.
 
     Rows are range-partitioned on departure, so each task holds one contiguous stretch
-    of time, and sorted by (year, month, departure) within the task. That order already
+    of time; a random number splits a time at which many trips depart. They are sorted by (year, month, departure) within the task. That order already
     satisfies the writer's partition-column ordering, so no second sort can shuffle the
     rows of a month; part files read in name order are in departure order.
     """
@@ -202,7 +205,7 @@ def split_by_month(trips: DataFrame, path: str) -> None:
         F.month("departure").alias("month"),
     )
     (
-        dated.repartitionByRange("departure")
+        dated.repartitionByRange("departure", F.rand(7))
         .sortWithinPartitions("year", "month", "departure")
         .write.mode("overwrite")
         .partitionBy("year", "month")
@@ -213,7 +216,8 @@ def split_by_month(trips: DataFrame, path: str) -> None:
 def month_folders_summary(spark: SparkSession, path: str) -> DataFrame:
     """``year, month, trips, first_departure, last_departure`` read back from the written folders."""
     return (
-        spark.read.parquet(path)
+        spark.read.schema(MONTH_FOLDER_SCHEMA)
+        .parquet(path)
         .groupBy("year", "month")
         .agg(
             F.count("*").alias("trips"),
@@ -367,7 +371,8 @@ def publish_ready_months(spark: SparkSession, trips: DataFrame, metrics_dir: str
     """
     raw_names = trips.select(F.col("source_file").alias("name")).distinct()
     metric_names = file_listing(spark, metrics_dir, "*_metrics.csv").select("name")
-    ready = ready_months(raw_names.unionByName(metric_names)).where("ready").select("year", "month")
+    checkpoint_root(spark)
+    ready = ready_months(raw_names.unionByName(metric_names)).where("ready").select("year", "month").checkpoint()
 
     flow = read_station_flow(spark, metrics_dir).select("*", *file_period("source_file"))
     station_rows = flow.join(ready, ["year", "month"], "left_semi").where(F.col("station_id").isNotNull())
@@ -377,7 +382,11 @@ def publish_ready_months(spark: SparkSession, trips: DataFrame, metrics_dir: str
         F.coalesce("return_count", F.lit(0)).alias("ReturnCount"),
         F.format_string("%d-%d-01", F.col("year"), F.col("month")).alias("Month"),
     )
-    ready_trips = trips.select("*", *file_period("source_file")).join(ready, ["year", "month"], "left_semi")
+    # Written once: three exports and the counts below read only these trips.
+    ready_path = f"{out_dir}/ready_trips"
+    dated = trips.select(*TRIP_COLUMNS, *file_period("source_file")).where(F.col("departure").isNotNull())
+    dated.join(ready, ["year", "month"], "left_semi").write.parquet(ready_path)
+    ready_trips = spark.read.schema(MONTH_FOLDER_SCHEMA).parquet(ready_path)
 
     station_items = station_metric_items(metrics)
     write_batches(station_items, ["Month", "batch"], f"{out_dir}/station_metrics")
@@ -388,7 +397,7 @@ def publish_ready_months(spark: SparkSession, trips: DataFrame, metrics_dir: str
     write_item_batches(trip_rows, ["Departure", "Index"], 10, f"{out_dir}/trips")
 
     per_month_stations = station_rows.groupBy("year", "month").agg(F.count("*").alias("station_items"))
-    per_month_trips = ready_trips.where(F.col("departure").isNotNull()).groupBy("year", "month").agg(
+    per_month_trips = ready_trips.groupBy("year", "month").agg(
         F.count("*").alias("trip_items"),
         F.count_distinct(F.date_format("departure", "yyyy-MM-dd")).alias("days"),
     )
@@ -420,13 +429,6 @@ FROM (SELECT DISTINCT year, month FROM f) m LEFT JOIN st USING (year, month) LEF
 """
 
 
-def run_station_flow(spark: SparkSession, tables_dir: str) -> DataFrame:
-    use_utc(spark)
-    out = work_dir(spark, "station_flow")
-    publish_station_flow(spark, station_flow(read_table(spark, tables_dir, "bike_trips")), out)
-    return read_station_flow(spark, out)
-
-
 def run_station_month_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     return station_month_metrics(read_table(spark, tables_dir, "bike_trips"))
 

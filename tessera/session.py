@@ -22,7 +22,7 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     On a cluster this setting names storage every executor can reach, so written
     tables, stream checkpoints and lineage cuts all live below it. Only when the
-    session has none (a local test run) is a fresh local folder chosen and set.
+    session has none and runs on one machine is a fresh local folder chosen and set.
     """
     sc = spark.sparkContext
     root = sc.getCheckpointDir()
@@ -30,6 +30,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         return root
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
+        if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="tessera-")
     sc.setCheckpointDir(root)
     return sc.getCheckpointDir() or root

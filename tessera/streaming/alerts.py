@@ -22,11 +22,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
+from tessera.functions.time import US_DATETIME
 from tessera.operators.relational import last_per_key
 from tessera.operators.upsert import upsert
 from tessera.plans.alerts import DEFAULT_THRESHOLD, LOG_SCHEMA, error_counts, error_events
 from tessera.sinks.append_log import AppendLog
 from tessera.sinks.versioned import VersionedTable
+from tessera.sources.files import CSV_READ_OPTIONS
 
 MINUTE_TYPE = "common_fatal_error"
 # Message times are ISO-8601 UTC text with milliseconds and a trailing Z.
@@ -91,9 +93,7 @@ def read_log_stream(spark: SparkSession, log_dir: str, header: bool = True) -> D
     """Log CSV files as they land: declared schema, multi-line quoted messages, doubled quotes."""
     return (
         spark.readStream.schema(LOG_SCHEMA)
-        .option("header", header)
-        .option("multiLine", True)
-        .option("escape", '"')
+        .options(**CSV_READ_OPTIONS | {"header": header, "timestampFormat": US_DATETIME})
         .option("recursiveFileLookup", True)
         .csv(log_dir)
     )

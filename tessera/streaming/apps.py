@@ -28,6 +28,7 @@ from tessera.plans.apps import (
 )
 from tessera.sinks.append_log import AppendLog
 from tessera.sinks.versioned import VersionedTable
+from tessera.sources.files import CSV_READ_OPTIONS
 
 
 class CatalogLayers:
@@ -47,9 +48,7 @@ def read_catalog_files(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Stream of catalog lines with the file name each came from."""
     files = (
         spark.readStream.schema(CATALOG_FILE_SCHEMA)
-        .option("header", True)
-        .option("multiLine", True)
-        .option("escape", '"')
+        .options(**CSV_READ_OPTIONS)
         .csv(landing_dir)
     )
     return files.select("*", F.col("_metadata.file_name").alias("source_file"))

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tessera.plans.reviews import EXPORT_TIME_FORMAT, REVIEW_SCHEMA, load_into_store
+from tessera.sources.files import CSV_READ_OPTIONS
 
 
 def start_reviews_load(
@@ -26,9 +27,7 @@ def start_reviews_load(
     ``at``/``repliedAt`` are read as timestamps in ``time_format``."""
     exports = (
         spark.readStream.schema(REVIEW_SCHEMA)
-        .option("header", True)
-        .option("multiLine", True)
-        .option("escape", '"')
+        .options(**CSV_READ_OPTIONS)
         .option("timestampFormat", time_format)
         .option("recursiveFileLookup", True)
         .csv(landing_dir)

@@ -46,6 +46,8 @@ def test_rules_and_duplicates(spark):
         ("students-00000.json", 6, '{"id": 10, "name": "w", "room": 1, "birthday": "2004", "sex": "M"}'),
         ("students-00000.json", 7, '{"id": 11, "name": "w", "room": 1, "birthday": "2004-01-07", "sex": "male"}'),
         ("students-00000.json", 8, '{"id": 12, "room": 1, "birthday": "2004-01-07", "sex": "F"}'),
+        ("students-00000.json", 9, '{"id": 13, "name": "w", "room": 1, "birthday": "2004-01-07\\n", "sex": "F"}'),
+        ("other.json", 0, '{"id": 1, "name": "A"}'),
     ]
     out = dormitory.dorm_load(spark, _records(spark, rows), work_dir(spark, "dorm-test"))
     got = {(r.source_file[:5], r.position): r.reason for r in out.collect()}
@@ -54,7 +56,8 @@ def test_rules_and_duplicates(spark):
         ("rooms", 4): "invalid name", ("rooms", 5): "invalid record",
         ("stude", 0): "invalid id", ("stude", 1): "invalid birthday", ("stude", 2): None, ("stude", 3): "duplicate id",
         ("stude", 4): "invalid birthday", ("stude", 5): "unknown room", ("stude", 6): "invalid birthday",
-        ("stude", 7): "invalid sex", ("stude", 8): "invalid name",
+        ("stude", 7): "invalid sex", ("stude", 8): "invalid name", ("stude", 9): "invalid birthday",
+        ("other", 0): "unknown kind of file",
     }
     assert out.count() == len(rows)
     accepted = out.where("accepted AND kind = 'student'").first()
@@ -90,6 +93,25 @@ def test_xml_export(spark):
     assert raw.startswith("[") and raw.endswith("]")
 
 
+def test_xml_is_one_document_with_all_rows(spark):
+    from tessera.sinks.files import read_xml, write_xml
+
+    out = work_dir(spark, "one-xml")
+    write_xml(spark.range(40).repartition(7), out)
+    assert "".join(r.value for r in spark.read.text(out).collect()).count("<root>") == 1
+    assert read_xml(spark, out, "id long").count() == 40
+
+
+def test_reports_of_a_small_dormitory(spark):
+    """Ages at 1 September 2026: room 1 has two of 20, room 2 one of 21 and one of 22, room 3 one of 19."""
+    people = [(1, "2006-08-01", "F", 1), (2, "2006-08-01", "F", 1), (3, "2005-08-01", "F", 2), (4, "2004-08-01", "M", 2), (5, "2007-08-01", "M", 3)]
+    rows = [(i, "x", dt.date.fromisoformat(day), sex, room) for i, day, sex, room in people]
+    students = spark.createDataFrame(rows, dormitory.STUDENTS_SCHEMA)
+    assert [x["room"] for x in dormitory.youngest_rooms(students).orderBy("rank").collect()] == [3, 1, 2]
+    assert [x["room"] for x in dormitory.widest_age_gap_rooms(students).orderBy("rank").collect()] == [2, 1, 3]
+    assert [x["room"] for x in dormitory.mixed_sex_rooms(students).collect()] == [2]
+
+
 def test_json_array_export_of_empty_report(spark):
     import json
 

@@ -63,13 +63,17 @@ def test_rental_aggregates_are_partial_before_the_shuffle(t):
     assert "partial_sum" in plan and "partial_count" in plan
 
 
-def test_group_max_is_joined_back_not_windowed(spark):
+def test_group_max_is_joined_back_not_windowed(spark, monkeypatch):
+    from tessera.operators import relational
     from tessera.plans import salaries
 
     rows = spark.createDataFrame(
         [(1, "SE", "a", 1, 1, "x")], "id long, experience_level string, job_title string, salary long, salary_in_usd long, employee_residence string"
     )
     plan = _plan(salaries.salary_level_max(rows))
+    assert "Window" not in plan and "hashpartitioning" not in plan
+    monkeypatch.setattr(relational, "FEW_GROUPS", 0)
+    plan = _plan(salaries.salary_level_max(rows))
     assert "Window" not in plan and "partial_max" in plan
 
 

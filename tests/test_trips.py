@@ -6,10 +6,11 @@ from pyspark.sql import functions as F
 
 from tessera.functions.naming import pascal_case
 from tessera.plans import trips
+from tessera.sources.tables import read_table
 from tests.oracle import assert_matches
 
 CASES = [
-    (trips.run_station_flow, trips.STATION_FLOW_SQL),
+    (lambda s, d: trips.station_flow(read_table(s, d, "bike_trips")), trips.STATION_FLOW_SQL),
     (trips.run_station_month_metrics, trips.STATION_MONTH_METRICS_SQL),
     (trips.run_daily_trip_averages, trips.DAILY_TRIP_AVERAGES_SQL),
     (trips.run_daily_trip_averages_ignore_nulls, trips.DAILY_TRIP_AVERAGES_IGNORE_NULLS_SQL),
@@ -127,3 +128,40 @@ def test_item_keys_do_not_depend_on_the_session_zone(spark):
         keys.append(number_copies(df).first()._row_key)
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert keys[0] == keys[1]
+
+
+def test_station_flow_reads_landed_files(spark):
+    from tessera.session import work_dir
+    from tessera.sinks.files import write_csv
+
+    root = work_dir(spark, "trip-files")
+    day = dt.datetime(2025, 5, 1)
+    rows = _trip(spark, [(day, "001", 'a"b', 1.0), (day, "001", "", 1.0), (day, None, "001", 1.0)]).drop("source_file")
+    write_csv(rows.coalesce(1), f"{root}/trips")
+    trips.station_flow_from_files(spark, f"{root}/trips", f"{root}/metrics")
+    found = {tuple(x)[1:] for x in trips.read_station_flow(spark, f"{root}/metrics").collect()}
+    assert found == {("001", 2, 1), ('a"b', None, 1), ("", None, 1), (None, 0, None)}
+
+
+def test_no_trips_no_rows(spark):
+    from tessera.session import work_dir
+
+    root, none = work_dir(spark, "no-trips"), _trip(spark, [])
+    trips.publish_station_flow(spark, trips.station_flow(none), f"{root}/metrics")
+    assert trips.read_station_flow(spark, f"{root}/metrics").count() == 0
+    trips.split_by_month(none, f"{root}/months")
+    assert trips.month_folders_summary(spark, f"{root}/months").count() == 0
+
+
+def test_one_departure_time_is_split(spark):
+    from tessera.session import work_dir
+
+    out, day = work_dir(spark, "hot-time"), dt.datetime(2025, 5, 1)
+    merge = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(merge, "false")
+    try:
+        trips.split_by_month(_trip(spark, [(day, "001", "002", 1.0)] * 4000), out)
+    finally:
+        spark.conf.unset(merge)
+    sizes = [x["count"] for x in spark.read.parquet(out).groupBy(F.input_file_name()).count().collect()]
+    assert sum(sizes) == 4000 and max(sizes) < 2000
