@@ -12,7 +12,7 @@ append-only), stage and master; see :mod:`tessera.streaming.apps`.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     DecimalType,
@@ -97,6 +97,30 @@ def all_snapshots(lines: DataFrame) -> DataFrame:
     return picked.select("month", *CATALOG_COLUMNS)
 
 
+def version_history(lines: DataFrame) -> DataFrame:
+    """The catalog columns with ``valid_from`` and ``valid_to``: one row per run of months in which an app does not change.
+
+    Months are neighbours if no other snapshot lies between them. ``valid_to`` is the first month
+    after the run, NULL for apps in the latest snapshot.
+    """
+    rows = all_snapshots(lines)
+    months = rows.select("month").distinct()
+    timeline = Window.orderBy("month")
+    months = months.select("month", F.row_number().over(timeline).alias("_nth"), F.lead("month").over(timeline).alias("_next"))
+    # As text, so that equal values of any type are equal and NULL equals NULL.
+    values = F.xxhash64(F.to_json(F.struct(*[x for x in CATALOG_COLUMNS if x != "id"]), {"ignoreNullFields": "false"}))
+    rows = rows.join(F.broadcast(months), "month").withColumn("_values", values)
+    by_month = Window.partitionBy("id").orderBy("_nth")
+    same = (F.lag("_nth").over(by_month) == F.col("_nth") - 1) & (F.lag("_values").over(by_month) == F.col("_values"))
+    rows = rows.withColumn("_new", F.when(same, 0).otherwise(1)).withColumn("_run", F.sum("_new").over(by_month))
+    last = F.max_by("_next", "_nth").over(Window.partitionBy("id", "_run"))
+    return rows.withColumn("valid_to", last).where("_new = 1").select(*CATALOG_COLUMNS, F.col("month").alias("valid_from"), "valid_to")
+
+
+def run_apps_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return version_history(read_table(spark, tables_dir, "app_listings"))
+
+
 def sync_month_by_month(spark: SparkSession, lines: DataFrame, table_root: str) -> DataFrame:
     """Start from the first snapshot and apply, month by month, the changes to the next.
 

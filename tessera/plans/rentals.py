@@ -11,11 +11,11 @@ categories, so a film with ten actors does not multiply its payment rows by ten.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.operators.relational import best_per_group, sums_with_labels, top_values_with_ties
-from tessera.sources.tables import TableSet
+from tessera.sources.tables import TableSet, read_table
 
 
 def paid_rentals_per_film(payment: DataFrame, rental: DataFrame, inventory: DataFrame) -> DataFrame:
@@ -272,6 +272,69 @@ TOP_CATEGORY_BY_CITY_TIES_SQL = _TOP_CATEGORY_BY_CITY_SQL.format(rank_fn="rank()
 # Jobs over a folder of the store's tables: (spark, tables_dir) -> DataFrame.
 
 
+def payment_check(rental: DataFrame, payment: DataFrame) -> DataFrame:
+    """Rentals without or with several payments, and payments of no known rental.
+
+    Payments are added up per rental before the join, so each rental meets one row.
+    """
+    none = F.lit(0).cast("decimal(15,2)")
+    paid = payment.where("rental_id IS NOT NULL").groupBy("rental_id").agg(F.count("*").alias("payments"), F.sum("amount").alias("amount"))
+    rentals = rental.select("rental_id", "customer_id").join(paid, "rental_id", "left").withColumn("payments", F.coalesce("payments", F.lit(0)))
+    finding = F.when(F.col("payments") == 0, "unpaid").otherwise("repeated")
+    amount = F.coalesce(F.col("amount").cast("decimal(15,2)"), none)
+    rentals = rentals.where("payments != 1").select(finding.alias("finding"), "rental_id", F.lit(None).cast("long").alias("payment_id"), "customer_id", "payments", amount.alias("amount"))
+    unmatched = payment.join(rental.select("rental_id"), "rental_id", "left_anti")
+    amount = F.coalesce(F.col("amount").cast("decimal(15,2)"), none)
+    return rentals.unionByName(
+        unmatched.select(F.lit("unmatched").alias("finding"), "rental_id", "payment_id", "customer_id", F.lit(1).cast("long").alias("payments"), amount.alias("amount"))
+    )
+
+
+RENTAL_PAYMENT_CHECK_SQL = """
+WITH paid AS (SELECT rental_id, count(*) AS payments, sum(amount) AS amount FROM payment GROUP BY 1)
+SELECT CASE WHEN p.payments IS NULL THEN 'unpaid' ELSE 'repeated' END AS finding, r.rental_id, CAST(NULL AS BIGINT) AS payment_id,
+       r.customer_id, coalesce(p.payments, 0) AS payments, CAST(coalesce(p.amount, 0) AS DECIMAL(15, 2)) AS amount
+FROM rental r LEFT JOIN paid p ON r.rental_id = p.rental_id WHERE coalesce(p.payments, 0) <> 1
+UNION ALL
+SELECT 'unmatched', p.rental_id, p.payment_id, p.customer_id, 1, CAST(p.amount AS DECIMAL(15, 2))
+FROM payment p WHERE NOT EXISTS (SELECT 1 FROM rental r WHERE r.rental_id = p.rental_id)
+"""
+
+
+def film_companions(rental: DataFrame, inventory: DataFrame, k: int = 5) -> DataFrame:
+    """``film_id, rank, companion_id, shared_customers``: the ``k`` films that most of a film's customers also rented.
+
+    A customer counts once for each film. Counts of film pairs are partial aggregates, so only
+    one row per pair and task is shuffled.
+    """
+    rented = rental.join(inventory.select("inventory_id", "film_id"), "inventory_id").select("customer_id", "film_id").distinct()
+    other = rented.withColumnRenamed("film_id", "companion_id")
+    pairs = rented.join(other, "customer_id").where("film_id != companion_id")
+    shared = pairs.groupBy("film_id", "companion_id").agg(F.count("*").alias("shared_customers"))
+    order = Window.partitionBy("film_id").orderBy(F.desc("shared_customers"), "companion_id")
+    ranked = shared.withColumn("rank", F.row_number().over(order).cast("int")).where(F.col("rank") <= k)
+    return ranked.select("film_id", "rank", "companion_id", "shared_customers")
+
+
+FILM_COMPANIONS_SQL = """
+WITH rented AS (SELECT DISTINCT customer_id, film_id FROM rental JOIN inventory USING (inventory_id)),
+shared AS (
+  SELECT a.film_id, b.film_id AS companion_id, count(*) AS shared_customers
+  FROM rented a JOIN rented b ON a.customer_id = b.customer_id AND a.film_id <> b.film_id GROUP BY 1, 2)
+SELECT film_id, CAST(row_number() OVER (PARTITION BY film_id ORDER BY shared_customers DESC, companion_id) AS INTEGER) AS rank,
+       companion_id, shared_customers
+FROM shared QUALIFY rank <= 5
+"""
+
+
+def run_rental_payment_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return payment_check(read_table(spark, tables_dir, "rental"), read_table(spark, tables_dir, "payment"))
+
+
+def run_film_companions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return film_companions(read_table(spark, tables_dir, "rental"), read_table(spark, tables_dir, "inventory"))
+
+
 def run_films_per_category(spark: SparkSession, tables_dir: str) -> DataFrame:
     return films_per_category(TableSet(spark, tables_dir).film_category)
 

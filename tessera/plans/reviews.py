@@ -92,6 +92,26 @@ def daily_review_score(store: DataFrame) -> DataFrame:
     return store.groupBy(day.alias("date")).agg(F.avg("score").alias("avg_score"))
 
 
+def complaint_words(store: DataFrame) -> DataFrame:
+    """``word, low_reviews, high_reviews, lift``: how much more often a word occurs in bad reviews than in good ones.
+
+    Low scores are 1 and 2, high ones 4 and 5. A review counts once for a word.
+    """
+    low, high = F.col("score").isin(1, 2), F.col("score").isin(4, 5)
+    scored = store.where(low | high).select(low.alias("low"), "content")
+    words = F.array_distinct(F.regexp_extract_all(F.lower("content"), F.lit(r"[\p{L}\p{N}]+"), F.lit(0)))
+    counts = scored.select("low", F.explode(words).alias("word")).groupBy("word").agg(
+        F.count_if("low").alias("low_reviews"), F.count_if(~F.col("low")).alias("high_reviews")
+    )
+    every = scored.agg(F.count_if("low").alias("_low"), F.count_if(~F.col("low")).alias("_high"))
+    lift = F.try_divide(F.try_divide("low_reviews", "_low"), F.try_divide("high_reviews", "_high"))
+    return counts.join(F.broadcast(every)).select("word", "low_reviews", "high_reviews", lift.alias("lift"))
+
+
+def run_complaint_words(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return complaint_words(_store_after_load(spark, tables_dir))
+
+
 _CLEAN = r"trim(regexp_replace(regexp_replace(nfc_normalize({c}), '[^\p{{L}}\p{{N}}\x21-\x2F\x3A-\x40\x5B-\x60\x7B-\x7E ]', '', 'g'), ' {{2,}}', ' ', 'g'))"
 
 REVIEW_TEXT_CLEAN_SQL = f"SELECT line_no, reviewId, {_CLEAN.format(c='content')} AS content_clean FROM store_reviews"

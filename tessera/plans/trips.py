@@ -190,6 +190,37 @@ FROM bike_trips WHERE departure IS NOT NULL GROUP BY 1
 """
 
 
+def station_balance(trips: DataFrame) -> DataFrame:
+    """``station_id, hour, departures, returns, balance``: hourly moves of every station and its running balance.
+
+    Trips are counted per station and hour first; the running sum goes over those few rows.
+    """
+    use_utc(trips.sparkSession)
+    moves = trips.selectExpr("stack(2, departure_id, departure, 1, return_id, `return`, 0) AS (station_id, moved, leaves)")
+    moves = moves.where("station_id IS NOT NULL AND moved IS NOT NULL")
+    hourly = moves.groupBy("station_id", F.date_trunc("hour", "moved").alias("hour")).agg(
+        F.count_if(F.col("leaves") == 1).alias("departures"), F.count_if(F.col("leaves") == 0).alias("returns")
+    )
+    so_far = Window.partitionBy("station_id").orderBy("hour").rowsBetween(Window.unboundedPreceding, 0)
+    return hourly.withColumn("balance", F.sum(F.col("returns") - F.col("departures")).over(so_far))
+
+
+STATION_BALANCE_SQL = """
+WITH moves AS (
+  SELECT departure_id AS station_id, date_trunc('hour', departure) AS hour, 1 AS departs FROM bike_trips
+  UNION ALL SELECT return_id, date_trunc('hour', "return"), 0 FROM bike_trips),
+hourly AS (
+  SELECT station_id, hour, sum(departs) AS departures, sum(1 - departs) AS returns
+  FROM moves WHERE station_id IS NOT NULL AND hour IS NOT NULL GROUP BY 1, 2)
+SELECT station_id, hour, departures, returns, sum(returns - departures) OVER (PARTITION BY station_id ORDER BY hour) AS balance
+FROM hourly
+"""
+
+
+def run_station_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return station_balance(read_table(spark, tables_dir, "bike_trips"))
+
+
 def split_by_month(trips: DataFrame, path: str) -> None:
     """Write trips with a departure time into ``year=/month=`` folders, ordered by departure.
 
