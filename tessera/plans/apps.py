@@ -22,9 +22,10 @@ from pyspark.sql.types import (
     StructType,
 )
 
-from tessera.operators.changes import INSERT, apply_changes, capture_changes
+from tessera.operators.changes import apply_changes, capture_changes
 from tessera.operators.relational import first_per_key
 from tessera.session import use_utc, work_dir
+from tessera.sinks.append_log import AppendLog
 from tessera.sinks.versioned import VersionedTable
 from tessera.sources.tables import read_table
 
@@ -147,30 +148,21 @@ def sync_month_by_month(spark: SparkSession, lines: DataFrame, table_root: str)
     return table.read()
 
 
-def as_inserts(rows: DataFrame, version: int) -> DataFrame:
-    """New raw lines as change rows: inserts that are not updates, ordered by file and line."""
-    return rows.select(
-        F.lit(INSERT).alias("_action"),
-        F.lit(False).alias("_is_update"),
-        *CATALOG_COLUMNS,
-        F.lit(version).cast("bigint").alias("_version"),
-        *LINE_ORDER,
-    )
-
-
-def merge_layer(table: VersionedTable, changes: DataFrame, version: int) -> DataFrame | None:
-    """Apply ``changes`` to a layer as its version ``version``; return the effective changes.
+def add_new_apps(layer: AppendLog, rows: DataFrame, batch_id: int) -> DataFrame | None:
+    """Append the rows whose id the layer lacks as batch ``batch_id``; return what was written.
 
-    Nothing is written when there are no changes, so an empty batch leaves the layer
-    as it is. The merge starts from the latest version before ``version``, which
-    makes a replayed batch rewrite the same result.
+    The layer above only grows, so its changes are plain inserts: one of a known id has no
+    effect, and of several rows with a new id the first by file and line counts. Only the ids of
+    earlier batches are read, and only new apps are written, so the cost follows the batch. A
+    replayed batch writes the same rows again. Nothing is written for a batch without rows.
     """
-    if changes.isEmpty():
+    if rows.isEmpty():
         return None
-    current = table.read_before(version)
-    merged, effective = apply_changes(current, changes, "id", ["_version", *LINE_ORDER])
-    table.write(merged, version)
-    return effective
+    order = [x for x in LINE_ORDER if x in rows.columns]
+    first = first_per_key(rows, ["id"], order) if order else rows
+    known = layer.read_before(batch_id).select(F.col("id").alias("_known"))
+    layer.write(first.join(known, F.col("id").eqNullSafe(F.col("_known")), "left_anti"), batch_id)
+    return layer.read_batch(batch_id)
 
 
 CAPTURE_CHANGES_SQL = """

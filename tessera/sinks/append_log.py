@@ -7,6 +7,7 @@ batch id, so a micro-batch that is replayed after a failure lands exactly once.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
@@ -27,6 +28,13 @@ class AppendLog:
     def write(self, df: DataFrame, batch_id: int) -> None:
         df.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(f"{self.root}/batch={batch_id}")
 
+    def read_before(self, batch_id: int) -> DataFrame:
+        """What the batches before ``batch_id`` have written; later ones are not opened."""
+        return self.read().where(F.col("batch") < batch_id).select(*self.schema.fieldNames())
+
+    def read_batch(self, batch_id: int) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(f"{self.root}/batch={batch_id}")
+
     def read(self) -> DataFrame:
         self.ensure()
         return self.spark.read.schema(self.schema).parquet(self.root)

@@ -5,11 +5,12 @@ load history, so every file is loaded once, also across restarts. Each micro-bat
 
 1. keeps lines of files whose name matches the catalog pattern, minus blank lines,
    and appends them to raw (raw only grows, so its changes are plain inserts);
-2. merges those changes into stage, only when there are any;
-3. merges the changes that took effect in stage into master the same way.
+2. adds the apps among those lines that stage lacks to stage;
+3. adds the apps that were new in stage to master the same way.
 
-Stage and master are versioned tables whose version is the batch id plus one; a
-replayed batch recomputes the same versions from the ones before it.
+Each layer keeps what every batch has added in a folder of its own, and each step reads
+what the step before has written, so files are read once and a replayed batch replaces
+its own rows.
 """
 
 from __future__ import annotations
@@ -22,20 +23,18 @@ from tessera.plans.apps import (
     CATALOG_FILE_SCHEMA,
     CATALOG_SCHEMA,
     RAW_SCHEMA,
-    as_inserts,
+    add_new_apps,
     loadable_lines,
-    merge_layer,
 )
 from tessera.sinks.append_log import AppendLog
-from tessera.sinks.versioned import VersionedTable
 from tessera.sources.files import CSV_READ_OPTIONS
 
 
 class CatalogLayers:
     def __init__(self, spark: SparkSession, root: str):
         self.raw = AppendLog(spark, f"{root}/raw", RAW_SCHEMA)
-        self.stage = VersionedTable(spark, f"{root}/stage", CATALOG_SCHEMA)
-        self.master = VersionedTable(spark, f"{root}/master", CATALOG_SCHEMA)
+        self.stage = AppendLog(spark, f"{root}/stage", CATALOG_SCHEMA)
+        self.master = AppendLog(spark, f"{root}/master", CATALOG_SCHEMA)
 
     def ensure(self) -> None:
         """Create the three tables (one shared schema) if they are absent."""
@@ -77,12 +76,10 @@ def start_layered_load(spark: SparkSession, landing_dir: str, root: str, checkpo
     layers.ensure()
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        lines = loadable_lines(batch)
-        layers.raw.write(lines, batch_id)
-        version = batch_id + 1
-        staged = merge_layer(layers.stage, as_inserts(lines, version), version)
+        layers.raw.write(loadable_lines(batch), batch_id)
+        staged = add_new_apps(layers.stage, layers.raw.read_batch(batch_id), batch_id)
         if staged is not None:
-            merge_layer(layers.master, staged, version)
+            add_new_apps(layers.master, staged, batch_id)
 
     return (
         read_catalog_files(spark, landing_dir)

@@ -18,22 +18,25 @@ def _lines(spark, rows):
 
 
 def test_replayed_and_empty_merges(spark):
-    table = VersionedTable(spark, work_dir(spark, "stage"), apps.CATALOG_SCHEMA)
-    table.ensure()
+    layer = AppendLog(spark, work_dir(spark, "stage"), apps.CATALOG_SCHEMA)
+    layer.ensure()
     batch = _lines(spark, [("a", "A", "apps_catalog_2026_01-00000.csv", 2), ("a", "A-later", "apps_catalog_2026_01-00000.csv", 3),
-                           ("b", "B", "apps_catalog_2026_01-00000.csv", 4)])
-    effective = apps.merge_layer(table, apps.as_inserts(batch, 1), 1)
-    first = sorted((r.id, r.title) for r in table.read().collect())
-    assert first == [("a", "A"), ("b", "B")]
-    assert sorted(r.id for r in effective.collect()) == ["a", "b"]
-    apps.merge_layer(table, apps.as_inserts(batch, 1), 1)
-    assert sorted((r.id, r.title) for r in table.read().collect()) == first
-    assert apps.merge_layer(table, apps.as_inserts(batch.where(F.lit(False)), 2), 2) is None
-    assert table.versions() == [0, 1]
-    again = _lines(spark, [("a", "A-new", "apps_catalog_2026_02-00000.csv", 2), ("c", "C", "apps_catalog_2026_02-00000.csv", 3)])
-    effective = apps.merge_layer(table, apps.as_inserts(again, 3), 3)
-    assert sorted((r.id, r.title) for r in table.read().collect()) == [("a", "A"), ("b", "B"), ("c", "C")]
-    assert [r.id for r in effective.collect()] == ["c"]
+                           ("b", "B", "apps_catalog_2026_01-00000.csv", 4), (None, "no id", "apps_catalog_2026_01-00000.csv", 5)])
+    stored = lambda: sorted((r.id or "", r.title) for r in layer.read().collect())
+    added = apps.add_new_apps(layer, batch, 1)
+    first = stored()
+    assert first == [("", "no id"), ("a", "A"), ("b", "B")]
+    assert added.count() == 3
+    apps.add_new_apps(layer, batch, 1)
+    assert stored() == first
+    assert apps.add_new_apps(layer, batch.where(F.lit(False)), 2) is None
+    again = _lines(spark, [("a", "A-new", "apps_catalog_2026_02-00000.csv", 2), ("c", "C", "apps_catalog_2026_02-00000.csv", 3),
+                           (None, "no id again", "apps_catalog_2026_02-00000.csv", 4)])
+    added = apps.add_new_apps(layer, again, 3)
+    assert stored() == [*first, ("c", "C")]
+    assert [r.id for r in added.collect()] == ["c"]
+    apps.add_new_apps(layer, batch, 1)
+    assert stored() == [*first, ("c", "C")]
 
 
 def test_incomplete_versions_are_ignored(spark):
