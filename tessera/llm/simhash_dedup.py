@@ -155,6 +155,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bit
     smallest = parts.join(distinct, "fingerprint").groupBy("component").agg(F.min("first").alias("smallest"))
     linked = parts.join(smallest, "component").select("fingerprint", "smallest")
     named = distinct.join(linked, "fingerprint", "left").select("fingerprint", F.coalesce("smallest", "first").alias("component_id"))
+    # Written, so that the join below shuffles both sides and can split a fingerprint that many copies share.
+    named = named.checkpoint()
     return marked.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
