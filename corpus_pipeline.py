@@ -1,7 +1,7 @@
 """Turn a table of documents into a training mix, stage by stage.
 
-Every stage takes (spark, docs, tables_dir) and returns a DataFrame. All but the last return the
-columns of documents. ``run`` writes the result of each stage as Parquet to the shared checkpoint
+Every stage takes (spark, docs, tables_dir) and returns a DataFrame with the columns of documents.
+The last adds the place of each piece of text in the mix. ``run`` writes the result of each stage as Parquet to the shared checkpoint
 folder and reads it again, so a lost executor costs at most one stage.
 """
 
@@ -14,7 +14,7 @@ from tessera.llm.decontamination import find_benchmark
 from tessera.llm.personal_data import mark_personal_data
 from tessera.llm.quality_classifier import score_quality
 from tessera.llm.simhash_dedup import near_duplicates
-from tessera.llm.source_mixing import mix_sources
+from tessera.llm.source_mixing import mix_texts
 from tessera.session import work_dir
 
 
@@ -43,9 +43,8 @@ def hide_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 
 def mix_by_source(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The documents that the mix takes words from, with how many: above its size, a document is repeated."""
-    taken = mix_sources(docs).where("taken > 0").dropDuplicates(["doc_id"])
-    return docs.join(taken, "doc_id")
+    """The training mix: pieces of the texts in order, those of small sources repeated."""
+    return mix_texts(docs).withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
 
 
 STAGES = [

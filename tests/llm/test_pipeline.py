@@ -19,4 +19,13 @@ def test_stages_keep_columns_and_take_effect(spark, data_root):
 
 def test_run_over_documents_with_nulls(spark, data_root):
     mixed = corpus_pipeline.run(spark, os.path.join(data_root, "odd"))
-    assert mixed.count() == mixed.where("taken > 0").select("doc_id").distinct().count() > 0
+    rows = mixed.orderBy("slot", "part").collect()
+    assert all(x["words"] == len(x["text"].encode().split()) > 0 and x["n_chars"] == len(x["text"]) for x in rows)
+    assert len({(x["slot"], x["part"]) for x in rows}) == len(rows) > 0
+
+
+def test_mix_repeats_small_sources(spark):
+    texts = [(i, f"large {i} " * 100, "a") for i in range(20)] + [(100, "small one " * 50, "b")]
+    docs = spark.createDataFrame([(i, text, None, source, len(text)) for i, text, source in texts], "doc_id long, text string, lang string, source string, n_chars int")
+    mixed = corpus_pipeline.mix_by_source(spark, docs, "").collect()
+    assert "".join(x["text"] for x in mixed if x["source"] == "b").split() == ["small", "one"] * 150

@@ -3,7 +3,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tessera.llm import top_k_search
-from tessera.llm.source_mixing import mix_sources
+from tessera.llm.source_mixing import mix_sources, mix_texts
 from tessera.llm.top_k_search import top_k, whole_numbers
 
 
@@ -67,8 +67,20 @@ def test_mix_is_the_same_again(odd_docs):
     assert once == again
 
 
+def test_mixed_texts_are_the_words_counted(odd_docs, odd_texts):
+    mixed = mix_texts(odd_docs).collect()
+    taken = dict.fromkeys(range(len(odd_texts)), 0)
+    for x in mixed:
+        words = odd_texts[x["doc_id"]].encode().split()
+        assert x["text"].encode().split() == words[x["first_word"] : x["first_word"] + x["words"]] and x["words"] > 0
+        taken[x["doc_id"]] += x["words"]
+    assert taken == {x["doc_id"]: x["taken"] for x in mix_sources(odd_docs).collect()}
+    places = [(x["slot"], x["part"]) for x in mixed]
+    assert places == sorted(set(places))
+
+
 def test_mix_of_nothing(no_docs, odd_docs):
-    assert mix_sources(no_docs).collect() == []
+    assert mix_sources(no_docs).collect() == mix_texts(no_docs).collect() == []
     blank = mix_sources(odd_docs.withColumn("text", F.lit(None).cast("string"))).collect()
     assert {(x["size"], x["source_size"], x["taken"]) for x in blank} == {(0, 0, 0)}
 
