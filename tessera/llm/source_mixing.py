@@ -1,8 +1,9 @@
 """Mix sources to target weights with a low-discrepancy schedule.
 
-The mix is a sequence of slots of equal length. Slot i belongs to the source under the i-th point
-of the golden-ratio sequence, laid over the cumulative target weights, so that every stretch of
-the mix is close to the targets. Within a source the documents are shuffled and cut into blocks
+The mix is a sequence of slots of up to 64 words. Each source has as many slots as its target needs.
+Slot i belongs to the source under the i-th point of the golden-ratio sequence: the points are
+ranked by value and the ranks dealt out to the sources in turn, so that every stretch of the mix is
+close to the targets. Within a source the documents are shuffled and cut into blocks
 of as many words as a slot has; the source's r-th slot takes its r-th block, starting again when
 all are used. Joining slots to blocks says which words of which document stand in each slot.
 
@@ -43,7 +44,7 @@ def _sized(docs: DataFrame, row: Column) -> DataFrame:
 
 
 def source_targets(sizes: DataFrame, weights: tuple[float, ...] = WEIGHTS, max_repeats: int = MAX_REPEATS) -> DataFrame:
-    """source, nth (its place from 1), source_size, target, and low and high, its part of the mix from 0 to 1.
+    """source, nth (its place from 1), source_size, target, slots (how many it needs) and low, the slots of the sources before.
 
     sizes: source and size. The sources in order, null last, have the ``weights`` in turn and share
     the size of all. None gets more than ``max_repeats`` times its own size; the rest is shared
@@ -60,10 +61,11 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...] = WEIGHTS, max_r
     share = (F.sum("source_size").over(every) - F.coalesce(F.sum("most").over(before), F.lit(0.0))) / F.sum("weight").over(onward)
     total = total.withColumn("share", share).withColumn("share", F.max("share").over(every))
     total = total.withColumn("target", F.least("most", F.col("share") * F.col("weight")))
-    up_to = Window.orderBy("nth").rowsBetween(Window.unboundedPreceding, 0)
-    total = total.withColumns({"high": F.sum("target").over(up_to), "all": F.greatest(F.sum("target").over(every), F.lit(1e-9))})
-    low, high = ((F.col("high") - x) / F.col("all") for x in (F.col("target"), F.lit(0.0)))
-    return total.select("source", "nth", "source_size", "target", low.alias("low"), high.alias("high"))
+    size, words = F.greatest("source_size", F.lit(1)), F.round("target").cast("long")
+    slots = F.floor(words / size) * F.ceil(size / BLOCK_WORDS) + F.ceil(words % size / BLOCK_WORDS)
+    earlier = Window.orderBy("nth").rowsBetween(Window.unboundedPreceding, -1)
+    total = total.withColumn("slots", slots).withColumn("low", F.coalesce(F.sum("slots").over(earlier), F.lit(0)))
+    return total.select("source", "nth", "source_size", "target", "slots", "low")
 
 
 def _before(rows: DataFrame, group: str) -> DataFrame:
@@ -73,14 +75,22 @@ def _before(rows: DataFrame, group: str) -> DataFrame:
     return rows.join(sums.drop("all"), ["nth", group])
 
 
-def schedule(targets: DataFrame, slots: int) -> DataFrame:
-    """slot, nth, place (how many slots the source had before) and the columns of ``targets``, for the first ``slots`` slots."""
+def schedule(targets: DataFrame) -> DataFrame:
+    """slot, nth, place (how many slots the source had before) and the columns of ``targets``, for all slots."""
+    slots = targets.agg(F.coalesce(F.sum("slots"), F.lit(0))).first()[0]
     cells, far = 4096, 1 << 20
     slot = F.col("id")
     point = F.pmod(F.floor(slot / far) * (far * GOLDEN % 1) + slot % far * GOLDEN, F.lit(1.0))
-    points = targets.sparkSession.range(slots).select(slot.alias("slot"), point.alias("point")).withColumn("cell", F.floor(F.col("point") * cells))
-    parts = targets.where("high > low").withColumn("cell", F.explode(F.sequence(F.floor(F.col("low") * cells), F.floor(F.col("high") * cells))))
-    taken = points.join(_small(parts, targets), "cell").where("point >= low AND point < high").withColumn("stretch", F.floor(F.col("slot") / SLOTS_TOGETHER))
+    points = targets.sparkSession.range(slots).select(F.lit(0).alias("nth"), slot.alias("slot"), point.alias("point"))
+    points = points.withColumn("stretch", F.floor(F.col("point") * (1 + slots // SLOTS_TOGETHER)))
+    by_value = F.row_number().over(Window.partitionBy("nth", "stretch").orderBy("point", "slot"))
+    ranked = _before(points.withColumn("n", by_value), "stretch").select("slot", (F.col("before") + F.col("n") - 1).alias("rank"))
+
+    cell = lambda rank: F.floor(rank * cells / max(slots, 1))
+    high = F.col("low") + F.col("slots")
+    parts = targets.where("slots > 0").withColumn("cell", F.explode(F.sequence(cell(F.col("low")), cell(high - 1))))
+    taken = ranked.withColumn("cell", cell(F.col("rank"))).join(_small(parts, targets), "cell").where((F.col("rank") >= F.col("low")) & (F.col("rank") < high))
+    taken = taken.withColumn("stretch", F.floor(F.col("slot") / SLOTS_TOGETHER))
     within = F.row_number().over(Window.partitionBy("nth", "stretch").orderBy("slot"))
     return _before(taken.withColumn("n", within), "stretch").withColumn("place", F.col("before") + F.col("n") - 1)
 
@@ -97,7 +107,7 @@ def _pieces(sized: DataFrame, weights: tuple[float, ...], max_repeats: int) -> D
     target, with slot, part (the place of the piece in its slot, in words), first_word and words,
     the range in the document. A document that is not taken has rows as well, with 0 words.
     """
-    rows, words = sized.agg(F.count("*"), F.coalesce(F.sum("size"), F.lit(0))).first()
+    rows = sized.count()
     targets = source_targets(sized, weights, max_repeats).checkpoint()
 
     known = _small(targets.select("source", "nth", "source_size", "target"), targets).alias("t")
@@ -107,11 +117,11 @@ def _pieces(sized: DataFrame, weights: tuple[float, ...], max_repeats: int) -> D
     placed = _before(placed.withColumn("n", F.sum("size").over(within)), "group").withColumn("end", F.col("before") + F.col("n"))
     placed = placed.withColumn("start", F.col("end") - F.col("size"))
 
-    slots = schedule(targets, words * 9 // (8 * BLOCK_WORDS) + 64 if words else 0)
+    slots = schedule(targets)
     blocks = F.ceil(F.col("source_size") / BLOCK_WORDS)
     slots = slots.withColumns({"block": F.col("place") % blocks, "round": F.floor(F.col("place") / blocks)})
-    room = F.floor("target") - F.col("round") * F.col("source_size") - F.col("block") * BLOCK_WORDS
-    slots = slots.select("nth", "block", "slot", F.least(room, F.lit(BLOCK_WORDS)).alias("room")).where("room > 0")
+    room = F.round("target").cast("long") - F.col("round") * F.col("source_size") - F.col("block") * BLOCK_WORDS
+    slots = slots.select("nth", "block", "slot", F.least(room, F.lit(BLOCK_WORDS)).alias("room"))
 
     first, last = (F.floor(x / BLOCK_WORDS) for x in (F.col("start"), F.col("end") - 1))
     cut = placed.withColumn("block", F.explode(F.sequence(first, F.greatest(first, last)))).join(slots, ["nth", "block"], "left")

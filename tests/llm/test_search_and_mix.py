@@ -79,6 +79,17 @@ def test_mixed_texts_are_the_words_counted(odd_docs, odd_texts):
     assert places == sorted(set(places))
 
 
+def test_every_source_meets_its_target(spark):
+    sizes = [20_000, 9_000, 15, 130, 1, 64, 0, 3_001]
+    docs = spark.createDataFrame([(i, "word " * n, f"s{i}") for i, n in enumerate(sizes)], "doc_id long, text string, source string")
+    found = mix_sources(docs).collect()
+    assert len(found) == len(sizes) and all(abs(x["taken"] - x["target"]) <= 0.51 for x in found)
+    assert {x["doc_id"]: x["taken"] for x in found if x["doc_id"] in (2, 3, 4, 6)} == {2: 45, 3: 390, 4: 3, 6: 0}
+    early = mix_texts(docs).where("slot < 100").groupBy("source").agg(F.sum("words").alias("n")).collect()
+    share = {x["source"]: x["target"] / sum(sizes) for x in (y.asDict() | {"source": f"s{y['doc_id']}"} for y in found)}
+    assert all(abs(x["n"] / 6400 - share[x["source"]]) < 0.05 for x in early)
+
+
 def test_mix_of_nothing(no_docs, odd_docs):
     assert mix_sources(no_docs).collect() == mix_texts(no_docs).collect() == []
     blank = mix_sources(odd_docs.withColumn("text", F.lit(None).cast("string"))).collect()
