@@ -30,6 +30,13 @@ _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _DOTTED = re.compile(r"[0-9]+(?:\.[0-9]+)*")
 _DIGITS = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PLUS = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
+#: Countries by the length of their account numbers.
+_IBAN_COUNTRIES = {
+    15: "NO", 16: "BE", 18: "DK FO FI GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU XK", 21: "CH HR LI LV", 22: "BG BH CR DE GB GE IE ME RS VA",
+    23: "AE GI IL IQ TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "LY PT ST", 26: "IS TR", 27: "BI DJ FR GR IT MC MR SM",
+    28: "AL AZ BY CY DO EG GT HU LB PL SV", 29: "BR PS QA UA", 30: "JO KW MU", 31: "MT SC", 32: "LC",
+}
+_IBAN_LENGTHS = {x: length for length, countries in _IBAN_COUNTRIES.items() for x in countries.split()}
 _IBAN = re.compile(r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b")
 _LOCAL = re.compile(r"(?<![0-9.+-])\(?[0-9]{2,5}\)?[ /-][0-9]{3,4}[ -]?[0-9]{3,5}(?![.-]?[0-9])")
 _NOT_DIGIT = re.compile(r"[^0-9]")
@@ -88,12 +95,29 @@ def _ips(text: str) -> Iterator[tuple[int, int]]:
             start = end + 1
 
 
+def _ibans(text: str) -> Iterator[tuple[int, int]]:
+    """Account numbers that pass their check. Capital words that follow one look like more of its groups.
+
+    A number ends where its country's numbers do, or else at the last end of a group that passes.
+    """
+    found = _IBAN.search(text)
+    while found:
+        start, ends = found.start(), [found.end(), *(found.start() + i for i in range(len(found[0]) - 1, 0, -1) if found[0][i] == " ")]
+        length = _IBAN_LENGTHS.get(found[0][:2])
+        if length:
+            ends = [x for x in ends if len(text[start:x].replace(" ", "")) == length] + ends[:1]
+        end = next((x for x in ends if len(number := text[start:x].replace(" ", "")) >= 12 and mod97(number)), None)
+        if end:
+            yield start, end
+        found = _IBAN.search(text, end or start + 2)
+
+
 def _scored(kind: str, text: str, start: int, end: int) -> Span:
-    """Half a point for the pattern and check, more or less for the words around."""
+    """Points for the pattern and check, more or less for the words around. These alone never rule out an IBAN, which has passed its check."""
     around = text[max(0, start - CONTEXT_CHARS) : end + CONTEXT_CHARS]
     score = 0.6 if kind == "iban" else 0.3
     score += 0.4 * bool(_SPEAKS_FOR[kind].search(around)) - 0.3 * bool(_SPEAKS_AGAINST.search(around))
-    return Span(start, end, kind, score)
+    return Span(start, end, kind, max(score, MIN_SCORE) if kind == "iban" else score)
 
 
 def find_personal_data(text: str | None) -> list[Span]:
@@ -107,7 +131,7 @@ def find_personal_data(text: str | None) -> list[Span]:
             found.append(Span(*x.span(), "card", 1.0))
     if "+" in text:
         found += [Span(*x.span(), "phone", 1.0) for x in _PLUS.finditer(text) if 10 <= len(_NOT_DIGIT.sub("", x[0])) <= 15]
-    more = [_scored("iban", text, *x.span()) for x in _IBAN.finditer(text) if mod97(x[0].replace(" ", ""))]
+    more = [_scored("iban", text, *x) for x in _ibans(text)]
     more += [_scored("local_phone", text, *x.span()) for x in _LOCAL.finditer(text)]
     taken = sorted(found)
     for span in more:

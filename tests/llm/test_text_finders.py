@@ -61,6 +61,9 @@ def test_empty_benchmark_and_no_documents(spark, odd_docs, no_docs):
         ("é +49 (30) 1234567 and +1 23", [("phone", 2, 18)]),
         ("IBAN DE89 3704 0044 0532 0130 00", [("iban", 5, 32)]),
         ("DE88 3704 0044 0532 0130 00", []),
+        ("IBAN: ES91 2100 0418 4502 0005 1332 BIC CAIXESBBXXX", [("iban", 6, 35)]),
+        ("BE68 5390 0754 7034 KBC ES91 2100 0418 4502 0005 1332 BE68539007547034", [("iban", 0, 19), ("iban", 24, 53), ("iban", 54, 70)]),
+        ("invoice: pay to DE89 3704 0044 0532 0130 00", [("iban", 16, 43)]),
         ("call 030 1234 5678" + "." * 40 + "order 030 1234 5679", [("local_phone", 5, 18)]),
         ("", []),
         (None, []),
