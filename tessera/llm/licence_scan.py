@@ -8,6 +8,9 @@ of that family.
 
 Only words that occur in notices are features, so a paragraph without any is unknown by
 definition and is left out before it is scored. Everything runs as DataFrame operations.
+
+A notice may stand within a long paragraph. Longer paragraphs are therefore also judged in
+overlapping windows, where the words around a notice hardly count.
 """
 
 from __future__ import annotations
@@ -28,12 +31,14 @@ UNKNOWN = "unknown"
 VARIANTS = 24
 FALSE_ALARMS = 0.01
 MIN_SIMILARITY = 0.6
+#: Words in a window, for short notices and for long ones. Each window starts half a window after the one before.
+WINDOWS = (16, 80)
 
 
 def _words(paragraph: Column, stop_words: list[str]) -> Column:
     """Lower-case words and numbers in order, without stop words."""
     found = F.regexp_extract_all(F.lower(paragraph), F.lit(r"[a-z0-9]+(?:\.[0-9]+)*"), F.lit(0))
-    return F.array_except(found, F.array(*map(F.lit, stop_words)))
+    return F.filter(found, lambda x: ~x.isin(stop_words))
 
 
 def _terms(words: Column) -> Column:
@@ -42,6 +47,18 @@ def _terms(words: Column) -> Column:
     return F.array_distinct(F.concat(words, pairs))
 
 
+def _windows(paragraph: Column) -> Column:
+    """whole and paragraph: the paragraph itself, and its windows if it has more words than the smallest."""
+    piece = lambda words, size, start: F.struct(F.lit(False).alias("whole"), F.array_join(F.slice(words, start + 1, size), " ").alias("paragraph"))
+    starts = lambda words, size: F.sequence(F.lit(0), F.greatest(F.size(words) - size // 2 - 1, F.lit(0)), F.lit(size // 2))
+    of_size = lambda words, size: F.transform(starts(words, size), lambda start: piece(words, size, start))
+    cut = lambda words: F.concat(*(of_size(words, size) for size in WINDOWS))
+    whole = F.array(F.struct(F.lit(True).alias("whole"), paragraph.alias("paragraph")))
+    # The words are the variable of an outer transform, so that a paragraph is split once.
+    several = F.transform(F.array(F.split(F.trim(paragraph), r"\s+")), lambda x: F.when(F.size(x) > WINDOWS[0], cut(x)).otherwise(F.slice(cut(x), 1, 0)))
+    return F.concat(whole, F.flatten(several))
+
+
 def _any_of(words: list[str]) -> str:
     """A pattern for texts that may hold one of the words, which are tried by first letter."""
     starts = groupby(sorted(words), lambda x: x[0])
@@ -81,10 +98,12 @@ class LicenceClassifier:
         return F.slice(vector_to_array(F.col("probability")), 1, len(NOTICES))
 
     def classify(self, paragraphs: DataFrame) -> DataFrame:
-        """``paragraphs`` that hold a word of a notice, with licence, probability and similarity.
+        """``paragraphs`` (paragraph, whole) that hold a word of a notice, with licence, probability, similarity and matched.
 
-        similarity is the share of the paragraph's notice terms that a notice of the predicted
-        licence has. licence is ``unknown`` if the probability or the similarity is too low.
+        similarity is the share of a whole paragraph's notice terms that a notice of the predicted
+        licence has; for a window, the share of a notice's terms that the window has. licence is
+        ``unknown`` if the probability or the similarity is too low. matched are the terms that
+        the notices of the licence have as well.
         """
         words = _words(F.col("paragraph"), self.stop_words)
         known = F.array(*map(F.lit, self.known_words))
@@ -96,24 +115,35 @@ class LicenceClassifier:
         best = best.join(F.broadcast(notices), "label")
         told = F.size(F.array_intersect("terms", F.array(*map(F.lit, self.model.stages[0].vocabulary))))
         shared = F.array_max(F.transform("notices", lambda x: F.size(F.array_intersect("terms", x))))
+        held = F.array_max(F.transform("notices", lambda x: F.size(F.array_intersect("terms", x)) / F.size(x)))
         names = F.array(*map(F.lit, NOTICES))
-        best = best.withColumn("similarity", shared / told)
+        best = best.withColumn("similarity", F.when(F.col("whole"), shared / told).otherwise(held))
         sure = (F.col("probability") >= self.min_probability) & (F.col("similarity") >= MIN_SIMILARITY)
         licence = F.when(sure, F.get(names, F.col("label"))).otherwise(UNKNOWN)
-        return best.withColumn("licence", licence).select(*paragraphs.columns, "licence", "probability", "similarity")
+        best = best.withColumns({"licence": licence, "matched": F.array_intersect("terms", "every")})
+        return best.select(*paragraphs.columns, "licence", "probability", "similarity", "matched")
 
 
 def scan_licences(docs: DataFrame) -> DataFrame:
     """doc_id, licences (different ones, in order) and notices (line, licence, probability, similarity) of every document.
 
-    Each line of a text is a paragraph; lines count from 0. Documents without a notice, and null
+    Each line of a text is a paragraph; lines count from 0. A line names each licence once, with
+    the most similar place. What also belongs to a fuller notice of another licence in the same
+    line, such as wording that related licences share, is no notice of its own. Documents without a notice, and null
     or empty texts, have empty lists. Rows that repeat a doc_id are all returned, each with the
     notices of all of them; a null doc_id has none. Other columns are not read.
     """
     classifier = LicenceClassifier(docs.sparkSession)
     likely = docs.where(F.col("doc_id").isNotNull() & F.lower("text").rlike(classifier.may_match))
     lines = likely.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "paragraph"))
-    found = classifier.classify(lines).where(F.col("licence") != UNKNOWN)
+    pieces = lines.where(F.lower("paragraph").rlike(classifier.may_match)).select("doc_id", "line", F.explode(_windows(F.col("paragraph"))).alias("piece"))
+    found = classifier.classify(pieces.select("doc_id", "line", "piece.*")).where(F.col("licence") != UNKNOWN)
+    best = F.max_by(F.struct("probability", "similarity", "matched"), F.struct("whole", "similarity", "probability"))
+    found = found.groupBy("doc_id", "line", "licence").agg(best.alias("best")).select("doc_id", "line", "licence", "best.*")
+    found = found.groupBy("doc_id", "line").agg(F.collect_list(F.struct("licence", "probability", "similarity", "matched")).alias("every"))
+    fuller = lambda x, y: (F.size(y["matched"]) > F.size(x["matched"])) & (F.size(F.array_except(x["matched"], y["matched"])) == 0)
+    own = F.filter("every", lambda x: ~F.exists("every", lambda y: fuller(x, y)))
+    found = found.select("doc_id", "line", F.explode(own).alias("found")).select("doc_id", "line", "found.*")
     notice = F.struct("line", "licence", "probability", "similarity")
     found = found.groupBy("doc_id").agg(F.array_sort(F.collect_list(notice)).alias("notices"))
     none = F.array().cast("array<struct<line:int,licence:string,probability:double,similarity:double>>")

@@ -98,3 +98,26 @@ def test_licence_notices(spark, odd_docs, no_docs):
     assert found == {0: (["MIT"], [1]), 1: (["CC-BY-NC-4.0"], [0]), 2: none, 3: (["All rights reserved"], [0, 1]), 4: none, 5: none}
     assert all(not x["licences"] for x in scan_licences(odd_docs).collect())
     assert scan_licences(no_docs).collect() == []
+
+
+APACHE = (
+    'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the License. '
+    "You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0 Unless required by applicable law or agreed to in "
+    'writing, software distributed under the License is distributed on an "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, '
+    "either express or implied. See the License for the specific language governing permissions and limitations under the License."
+)
+GPL = (
+    "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published "
+    "by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."
+)
+PROSE = (
+    "We wrote this program over one summer, and any person with a copy may use it to publish notes or sell prints of their own work. "
+    "Every file has a form of its own, the source of each map is named, and the terms we use are explained at the end of the first part. "
+)
+
+
+def test_licence_notices_in_long_lines(spark):
+    texts = [APACHE, PROSE * 3 + "Released under the MIT License.", PROSE + GPL + " " + PROSE, PROSE * 3, PROSE + "Released under the MIT License. " + PROSE + "The text is licensed under CC BY 4.0."]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {x["doc_id"]: x["licences"] for x in scan_licences(docs).collect()}
+    assert found == {0: ["Apache-2.0"], 1: ["MIT"], 2: ["GPL-3.0"], 3: [], 4: ["CC-BY-4.0", "MIT"]}
