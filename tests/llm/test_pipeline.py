@@ -29,3 +29,11 @@ def test_mix_repeats_small_sources(spark):
     docs = spark.createDataFrame([(i, text, None, source, len(text)) for i, text, source in texts], "doc_id long, text string, lang string, source string, n_chars int")
     mixed = corpus_pipeline.mix_by_source(spark, docs, "").collect()
     assert "".join(x["text"] for x in mixed if x["source"] == "b").split() == ["small", "one"] * 150
+
+
+def test_mix_keeps_documents_without_id(spark):
+    texts = [(None, "first text " * 40), (None, "second text " * 40), (1, "third text " * 40)]
+    docs = spark.createDataFrame([(i, text, None, "a", len(text)) for i, text in texts], "doc_id long, text string, lang string, source string, n_chars int")
+    mixed = corpus_pipeline.mix_by_source(spark, docs, "").collect()
+    assert sorted("".join(x["text"] for x in mixed).split()) == sorted(" ".join(text for _, text in texts).split())
+    assert sum(x["words"] for x in mixed if x["doc_id"] is None) == 160
