@@ -1,7 +1,8 @@
 """Tell the language of texts with a string kernel.
 
 A text is the set of byte sequences of one to four bytes that occur in it. The kernel of two
-texts is the share of sequences that they have in common. A number of sampled texts serve as
+texts is the share of sequences that they have in common. Very long texts would hold nearly every
+sequence, so they are read in windows, and their kernel values are the means over all of these. A number of sampled texts serve as
 Nyström landmarks: the kernel values of a text with them are its features. One ridge regression
 for each language, fitted against the rest, turns these into scores; all texts of a batch are
 scored by two matrix products.
@@ -23,23 +24,32 @@ SAMPLE_PER_LANGUAGE = 300
 LANDMARKS_PER_LANGUAGE = 40
 SPECTRUM = 4
 CELLS = 4096
+WINDOW_BYTES = 1 << 15
 ROWS_AT_ONCE = 512
 SHORT_CHARS = (12, 40, 150)
 UNDETERMINED = "und"
 
 
-def presence(texts: pa.Array) -> np.ndarray:
-    """A row for each text, with a one in the cell of each byte sequence that occurs in it."""
+def presence(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """A row for each window, with a one in the cell of each byte sequence that occurs in it, and the windows of each text.
+
+    A text is one window, or several of equal size if it is longer than ``WINDOW_BYTES``.
+    """
     data, offsets = raw(texts.fill_null(""))
-    row = np.repeat(np.arange(len(texts)), np.diff(offsets))
-    seen = np.zeros((len(texts), CELLS), dtype=np.float32)
+    sizes = np.diff(offsets)
+    windows = np.maximum(-(-sizes // WINDOW_BYTES), 1)
+    text = np.repeat(np.arange(len(texts)), windows)
+    nth = np.arange(len(text)) - np.repeat(np.cumsum(windows) - windows, windows)
+    starts = offsets[:-1][text] + sizes[text] * nth // windows[text]
+    row = np.repeat(np.arange(len(text)), np.diff(np.append(starts, len(data))))
+    seen = np.zeros((len(text), CELLS), dtype=np.float32)
     code = np.zeros(len(data), dtype=np.uint64)
     for n in range(1, min(SPECTRUM, len(data)) + 1):
         code = (code[: len(data) - n + 1] << np.uint64(8)) | data[n - 1 :]
         whole = row[: len(code)] == row[n - 1 :]
         cell = mix(code + np.uint64(n << 40)) % np.uint64(CELLS)
         seen[row[: len(code)][whole], cell[whole].astype(np.int64)] = 1
-    return seen
+    return seen, windows
 
 
 class KernelRidge:
@@ -54,6 +64,7 @@ class KernelRidge:
         every = pd.concat(pieces, ignore_index=True)
         every = every[every["text"].str.strip() != ""]
         marks = sample.groupby("label").head(LANDMARKS_PER_LANGUAGE)
+        marks = marks.assign(text=marks["text"].str[: WINDOW_BYTES // 4])  # a landmark is one window
         self.marks = self._sets(marks["text"])
         self.sizes = np.sqrt(np.maximum(self.marks.sum(axis=1), 1))
         near = np.concatenate([self.kernel(some) for _, some in slices(pa.array(every["text"], pa.string()), rows=ROWS_AT_ONCE)])
@@ -67,11 +78,12 @@ class KernelRidge:
 
     @staticmethod
     def _sets(texts: pd.Series) -> np.ndarray:
-        return np.concatenate([presence(some) for _, some in slices(pa.array(texts, pa.string()), rows=ROWS_AT_ONCE)])
+        return np.concatenate([presence(some)[0] for _, some in slices(pa.array(texts, pa.string()), rows=ROWS_AT_ONCE)])
 
     def kernel(self, texts: pa.Array) -> np.ndarray:
-        seen = presence(texts)
-        return seen @ self.marks.T / self.sizes / np.sqrt(np.maximum(seen.sum(axis=1), 1))[:, None]
+        seen, windows = presence(texts)
+        near = seen @ self.marks.T / self.sizes / np.sqrt(np.maximum(seen.sum(axis=1), 1))[:, None]
+        return np.add.reduceat(near, np.cumsum(windows) - windows) / windows[:, None].astype(np.float32)
 
     def predict(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Index of the best language and its score."""

@@ -1,9 +1,13 @@
+import os
 import random
 
+import numpy as np
+import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tessera.llm.language_id import identify_language
+from tessera.llm.language_id import KernelRidge, identify_language
 from tessera.llm.quality_classifier import FactorisationMachine, score_quality
 from tessera.llm.toxicity import score_toxicity
 from tests.llm.conftest import DOCS, prose, rows
@@ -72,3 +76,19 @@ def test_languages(spark, no_docs):
     assert {(x["language"], x["language_score"]) for x in found.where("doc_id >= 300").collect()} == {("und", 0.0)}
     assert {x["language"] for x in identify_language(docs, examples.limit(0)).collect()} == {"und"}
     assert identify_language(no_docs, examples).collect() == []
+
+
+def test_language_of_very_long_texts(data_root):
+    docs = pd.read_parquet(os.path.join(data_root, "sf0.1", "documents.parquet"), columns=["text", "lang"]).dropna()
+    docs = docs.assign(text=docs["text"].str.lower(), label=docs["lang"])
+    fitted, other = docs[::2].groupby("label").head(100), docs[1::2]
+    model = KernelRidge(fitted)
+    # Rare words, as long texts hold them, between those of each language. They are made up for the test.
+    rng = np.random.default_rng(3)
+    texts = []
+    for language in model.languages:
+        words = np.array(" ".join(other[other["label"] == language]["text"].head(300)).split())
+        rare = ["".join(map(chr, x)) for x in rng.integers(97, 123, (5_000, 6))]
+        texts.append(" ".join(f"{' '.join(some)} {x}" for some, x in zip(rng.choice(words, (5_000, 40)), rare)))
+    best, _ = model.predict(pa.array(texts))
+    assert [model.languages[i] for i in best] == model.languages
