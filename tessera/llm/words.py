@@ -62,6 +62,11 @@ def _range_hash(codes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.n
     return mix((total[ends] - total[starts]) * shift + (ends - starts).astype(np.uint64))
 
 
+def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hash of the bytes data[start:end] for every pair."""
+    return _range_hash(_BYTE_CODE[data], starts, ends)
+
+
 @dataclass
 class Words:
     """The words of some texts, in order. row: which text; starts, ends: byte positions in data."""
@@ -73,7 +78,7 @@ class Words:
     rows: int
 
     def hashes(self) -> np.ndarray:
-        return _range_hash(_BYTE_CODE[self.data], self.starts, self.ends)
+        return span_hashes(self.data, self.starts, self.ends)
 
     def per_row(self) -> np.ndarray:
         return np.bincount(self.row, minlength=self.rows)
