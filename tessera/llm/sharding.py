@@ -23,7 +23,7 @@ VIRTUAL_NODES = 128
 #: Places on the ring at which documents can stand.
 PLACES = 1 << 14
 #: Documents of one place are ranked in one task, so a place with many more than others is divided.
-RANKED_TOGETHER = 4096
+RANKED_TOGETHER = 1024
 
 
 def ring(shards: int, virtual_nodes: int = VIRTUAL_NODES) -> Column:
@@ -37,12 +37,12 @@ def ring(shards: int, virtual_nodes: int = VIRTUAL_NODES) -> Column:
 
 def _next_open(waiting: DataFrame, nodes: DataFrame) -> DataFrame:
     """``waiting`` (place, ...) with shard, that of the next virtual node clockwise in ``nodes``."""
-    onward = Window.orderBy("place", "shard").rowsBetween(Window.currentRow, Window.unboundedFollowing)
-    # Waiting rows have no shard yet and therefore come before a node at their own place.
+    # Read counterclockwise, so that the nodes onward from a row are those before it. Waiting rows have no shard yet and come last at their place.
+    onward = Window.orderBy(F.desc("place"), F.desc_nulls_last("shard")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     together = nodes.select("place", "shard", *(F.lit(None).cast(x.dataType).alias(x.name) for x in waiting.schema if x.name != "place"))
     together = together.unionByName(waiting.withColumn("shard", F.lit(None).cast("int")))
     first = F.min_by(F.when(F.col("shard").isNotNull(), F.col("shard")), F.when(F.col("shard").isNotNull(), F.struct("place", "shard")))
-    after = F.coalesce(F.first("shard", ignorenulls=True).over(onward), first.over(Window.partitionBy()))
+    after = F.coalesce(F.last("shard", ignorenulls=True).over(onward), first.over(Window.partitionBy()))
     return together.withColumn("next", after).where("unit IS NOT NULL").drop("shard").withColumnRenamed("next", "shard")
 
 
