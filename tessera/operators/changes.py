@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tessera.session import work_dir
 
 INSERT, DELETE = "INSERT", "DELETE"
 
@@ -19,38 +20,32 @@ INSERT, DELETE = "INSERT", "DELETE"
 def capture_changes(before: DataFrame, after: DataFrame, key: str) -> DataFrame:
     """Net changes turning ``before`` into ``after`` (both one row per ``key``).
 
-    One full outer join on the key (NULL matching NULL); a row counts as changed when any other column
-    differs, NULL being equal to NULL. Each joined row emits zero, one or two change
-    rows through a single ``explode``, so the join is evaluated once.
+    A row counts as changed when any other column differs, NULL being equal to NULL; a NULL key
+    matches a NULL key. Only keys and a hash of each row are compared first. The keys that differ are written,
+    and their rows then fetched from both tables, so rows that stay the same are never shuffled
+    whole. Spark sends the changed keys to every task if their files are small. Both tables are read
+    twice, so store them first if they are costly to compute.
     """
+    spark = before.sparkSession
     others = [c for c in before.columns if c != key]
-    old = before.select(F.col(key).alias("_ok"), F.struct(*others).alias("_old"))
-    new = after.select(F.col(key).alias("_nk"), F.struct(*[F.col(c) for c in others]).alias("_new"))
-    joined = old.join(new, F.col("_ok").eqNullSafe(F.col("_nk")), "full").withColumn(
-        key, F.when(F.col("_old").isNotNull(), F.col("_ok")).otherwise(F.col("_nk"))
-    )
-    same = F.lit(True)
-    for c in others:
-        same = same & F.col(f"_old.{c}").eqNullSafe(F.col(f"_new.{c}"))
-    has_old, has_new = F.col("_old").isNotNull(), F.col("_new").isNotNull()
-    changed = has_old & has_new & ~same
-
-    def change(action: str, is_update: bool, side: str, cond: Column) -> Column:
-        row = F.struct(
-            F.lit(action).alias("_action"),
-            F.lit(is_update).alias("_is_update"),
-            *[F.col(f"{side}.{c}").alias(c) for c in others],
-        )
-        return F.when(cond, row)
 
-    rows = F.array(
-        change(INSERT, False, "_new", has_new & ~has_old),
-        change(DELETE, False, "_old", has_old & ~has_new),
-        change(DELETE, True, "_old", changed),
-        change(INSERT, True, "_new", changed),
-    )
-    exploded = joined.select(key, F.explode(F.filter(rows, lambda r: r.isNotNull())).alias("_c"))
-    return exploded.select(key, "_c._action", "_c._is_update", *[F.col(f"_c.{c}").alias(c) for c in others])
+    def hashed(rows: DataFrame, name: str) -> DataFrame:
+        # A hash passes over NULLs, so where they stand is hashed as well.
+        nulls = F.concat(*[F.col(c).isNull().cast("int").cast("string") for c in others]) if others else F.lit("")
+        return rows.select(F.col(key).alias(f"_{name}_key"), F.xxhash64(*others, nulls).alias(f"_{name}"))
+
+    old, new = F.col("_old"), F.col("_new")
+    both = hashed(before, "old").join(hashed(after, "new"), F.col("_old_key").eqNullSafe(F.col("_new_key")), "full")
+    changed_key = F.when(old.isNotNull(), F.col("_old_key")).otherwise(F.col("_new_key"))
+    folder = work_dir(spark, "changed-keys")
+    both.where(~old.eqNullSafe(new)).select(changed_key.alias("_key"), old.isNotNull().alias("_was"), new.isNotNull().alias("_is")).write.parquet(folder)
+    changed = spark.read.parquet(folder)
+
+    def rows(side: DataFrame, action: str, here: str, there: str) -> DataFrame:
+        found = side.join(changed.where(here), F.col(key).eqNullSafe(F.col("_key")))
+        return found.select(key, F.lit(action).alias("_action"), F.col(there).alias("_is_update"), *others)
+
+    return rows(before, DELETE, "_was", "_is").unionByName(rows(after, INSERT, "_is", "_was"))
 
 
 def apply_changes(

@@ -78,14 +78,6 @@ def file_month(source_file: Column) -> Column:
     return F.regexp_replace(F.regexp_extract(source_file, r"^apps_catalog_([0-9]{4}_[0-9]{2})-", 1), "_", "-")
 
 
-def snapshot(lines: DataFrame, month: str) -> DataFrame:
-    """The catalog as of ``month``: one row per exact id, its lowest line (then file name)."""
-    rows = loadable_lines(lines).where(file_month(F.col("source_file")) == month)
-    return first_per_key(rows.select(*CATALOG_COLUMNS, "line_no", "source_file"), ["id"], ["line_no", "source_file"]).select(
-        *CATALOG_COLUMNS
-    )
-
-
 def all_snapshots(lines: DataFrame) -> DataFrame:
     """Every month's snapshot at once: ``month`` plus the catalog columns, one row per (month, id).
 
@@ -102,9 +94,9 @@ def version_history(lines: DataFrame) -> DataFrame:
     """The catalog columns with ``valid_from`` and ``valid_to``: one row per run of months in which an app does not change.
 
     Months are neighbours if no other snapshot lies between them. ``valid_to`` is the first month
-    after the run, NULL for apps in the latest snapshot.
+    after the run, NULL for apps in the latest snapshot. Lines without an id are left out.
     """
-    rows = all_snapshots(lines)
+    rows = all_snapshots(lines.where("id IS NOT NULL"))
     months = rows.select("month").distinct()
     timeline = Window.orderBy("month")
     months = months.select("month", F.row_number().over(timeline).alias("_nth"), F.lead("month").over(timeline).alias("_next"))
@@ -122,6 +114,12 @@ def run_apps_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return version_history(read_table(spark, tables_dir, "app_listings"))
 
 
+def store_snapshots(spark: SparkSession, lines: DataFrame, path: str) -> DataFrame:
+    """Every month's snapshot, computed once and stored partitioned by month."""
+    all_snapshots(lines).write.mode("overwrite").partitionBy("month").parquet(path)
+    return spark.read.schema(StructType([*CATALOG_SCHEMA.fields, StructField("month", StringType())])).parquet(path)
+
+
 def sync_month_by_month(spark: SparkSession, lines: DataFrame, table_root: str) -> DataFrame:
     """Start from the first snapshot and apply, month by month, the changes to the next.
 
@@ -130,9 +128,7 @@ def sync_month_by_month(spark: SparkSession, lines: DataFrame, table_root: str)
     table, which also cuts the lineage so the plan does not grow with the months.
     """
     table = VersionedTable(spark, table_root, CATALOG_SCHEMA)
-    snapshots_path = f"{table_root}/_snapshots"
-    all_snapshots(lines).write.mode("overwrite").partitionBy("month").parquet(snapshots_path)
-    stored = spark.read.schema(StructType([*CATALOG_SCHEMA.fields, StructField("month", StringType())])).parquet(snapshots_path)
+    stored = store_snapshots(spark, lines, f"{table_root}/_snapshots")
     ordered = sorted(r.month for r in stored.select("month").distinct().collect())
     if not ordered:
         return table.read()
@@ -243,12 +239,14 @@ LAYERED_COLUMNS = [
     "id", "ios_app_id", "title", "developer_name", "total_average_rating", "total_number_of_ratings",
     "current_version_release_date", "price_usd", "seller_official_website", "description",
 ]
-RAW_LOAD_COLUMNS = ["id", "ios_app_id", "title", "total_average_rating", "price_usd", "description", "source_file", "line_no"]
 
 
 def run_capture_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     lines = read_table(spark, tables_dir, "app_listings")
-    return capture_changes(snapshot(lines, "2026-03"), snapshot(lines, "2026-04"), "id").select(*CAPTURE_COLUMNS)
+    months = "2026-03", "2026-04"
+    stored = store_snapshots(spark, lines.where(file_month(F.col("source_file")).isin(*months)), work_dir(spark, "snapshots"))
+    before, after = (stored.where(F.col("month") == x).select(*CATALOG_COLUMNS) for x in months)
+    return capture_changes(before, after, "id").select(*CAPTURE_COLUMNS)
 
 
 def run_apply_changes(spark: SparkSession, tables_dir: str) -> DataFrame:

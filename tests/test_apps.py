@@ -3,6 +3,7 @@ from pyspark.sql import functions as F
 
 from tessera.operators.changes import apply_changes, capture_changes
 from tessera.plans import apps
+from tessera.session import work_dir
 from tests.oracle import assert_matches
 
 CASES = [
@@ -36,6 +37,29 @@ def test_apply_of_capture_gives_after(spark):
     assert sorted(map(tuple, merged.collect()), key=str) == sorted(map(tuple, after.collect()), key=str)
 
 
+def test_rows_that_stay_the_same_are_not_shuffled(spark):
+    path = work_dir(spark, "snapshots")
+    rows = spark.range(20_000).select(F.col("id").cast("string").alias("id"), F.repeat(F.lit("x"), F.lit(50)).alias("title"), F.lit(1).alias("price"))
+    rows.write.parquet(f"{path}/before")
+    rows.withColumn("price", F.when(F.col("id") == "7", 2).otherwise(1)).write.parquet(f"{path}/after")
+    changes = capture_changes(*(spark.read.parquet(f"{path}/{x}") for x in ("before", "after")), "id")
+    plan = changes._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning" not in plan and "BroadcastHashJoin" in plan
+    assert {(r.id, r._action, r._is_update, r.price) for r in changes.collect()} == {("7", "DELETE", True, 1), ("7", "INSERT", True, 2)}
+
+
+def test_a_value_that_moves_to_another_column_is_a_change(spark):
+    schema = "id string, a string, b string"
+    before, after = spark.createDataFrame([("x", None, "v")], schema), spark.createDataFrame([("x", "v", None)], schema)
+    assert capture_changes(before, after, "id").count() == 2
+
+
+def test_history_leaves_out_lines_without_id(spark):
+    line = lambda app_id, title: tuple({"id": app_id, "title": title}.get(c) for c in apps.CATALOG_COLUMNS)
+    rows = [(*line("a", "A"), "apps_catalog_2026_01-00000.csv", 2), (*line(None, "no id"), "apps_catalog_2026_01-00000.csv", 3)]
+    assert [(r.id, r.valid_from, r.valid_to) for r in apps.version_history(spark.createDataFrame(rows, apps.RAW_SCHEMA)).collect()] == [("a", "2026-01", None)]
+
+
 def test_merge_truth_table(spark):
     target = _t(spark, [("p", "P", 1), ("q", "Q", 1), ("r", "R", 1)])
     rows = [

@@ -27,7 +27,7 @@ def test_history_holds_every_snapshot(spark, data_root, folder):
     """For every month the valid versions are the snapshot of that month, and neighbours differ."""
     tables = f"{data_root}/{folder}"
     history = apps.run_apps_history(spark, tables).cache()
-    snapshots = apps.all_snapshots(spark.read.parquet(f"{tables}/app_listings.parquet")).cache()
+    snapshots = apps.all_snapshots(spark.read.parquet(f"{tables}/app_listings.parquet")).where("id IS NOT NULL").cache()
     for month in sorted(x["month"] for x in snapshots.select("month").distinct().collect()):
         valid = history.where((F.col("valid_from") <= month) & (F.col("valid_to").isNull() | (F.col("valid_to") > month)))
         columns = apps.CATALOG_COLUMNS
