@@ -34,7 +34,8 @@ def nfc(col: Column) -> Column:
 def clean_text(col: Column) -> Column:
     """NFC, then delete every character that is not a letter, number, ASCII punctuation
     or space (tabs, newlines, zero-width characters and emoji go without a trace),
-    collapse runs of spaces and trim. NULL stays NULL; case is kept.
+    collapse runs of spaces and trim. Deleting can bring letters together that combine, so
+    NFC comes last as well, and cleaning again changes nothing. NULL stays NULL; case is kept.
     """
     kept = F.regexp_replace(nfc(col), NOT_KEPT, "")
-    return F.trim(F.regexp_replace(kept, " {2,}", " "))
+    return nfc(F.trim(F.regexp_replace(kept, " {2,}", " ")))

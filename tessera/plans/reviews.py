@@ -16,7 +16,7 @@ from tessera.functions.text import clean_text
 from tessera.operators.relational import ranked_top_k
 from tessera.operators.upsert import upsert
 from tessera.session import use_utc, work_dir
-from tessera.sinks.versioned import VersionedTable
+from tessera.sinks.keyed import KeyedTable
 from tessera.sources.tables import read_table
 
 REVIEW_SCHEMA = StructType(
@@ -61,14 +61,16 @@ def reviews_load(store: DataFrame, export: DataFrame) -> DataFrame:
     return upsert(store, prepare_reviews(export), ["reviewId"], latest_order())
 
 
+def review_store(spark: SparkSession, store_root: str) -> KeyedTable:
+    return KeyedTable(spark, store_root, REVIEW_SCHEMA, ["reviewId"], latest_order())
+
+
 def load_into_store(spark: SparkSession, store_root: str, export: DataFrame, version: int) -> None:
-    """Write the store's next version: the previous version with ``export`` upserted.
+    """Upsert ``export`` as load number ``version``; only the parts of the store that hold its reviews are rewritten.
 
-    Rewriting version ``version`` from the version before it makes a replayed load a
-    no-op, whether the replay comes from a restarted stream or a rerun job.
+    A replayed load changes nothing, whether it comes from a restarted stream or a rerun job.
     """
-    table = VersionedTable(spark, store_root, REVIEW_SCHEMA)
-    table.write(reviews_load(table.read_before(version), export), version)
+    review_store(spark, store_root).upsert(prepare_reviews(export), version)
 
 
 def latest_reviews(store: DataFrame, k: int = 5, order_col: str = "at") -> DataFrame:
@@ -112,7 +114,7 @@ def run_complaint_words(spark: SparkSession, tables_dir: str) -> DataFrame:
     return complaint_words(_store_after_load(spark, tables_dir))
 
 
-_CLEAN = r"trim(regexp_replace(regexp_replace(nfc_normalize({c}), '[^\p{{L}}\p{{N}}\x21-\x2F\x3A-\x40\x5B-\x60\x7B-\x7E ]', '', 'g'), ' {{2,}}', ' ', 'g'))"
+_CLEAN = r"nfc_normalize(trim(regexp_replace(regexp_replace(nfc_normalize({c}), '[^\p{{L}}\p{{N}}\x21-\x2F\x3A-\x40\x5B-\x60\x7B-\x7E ]', '', 'g'), ' {{2,}}', ' ', 'g')))"
 
 REVIEW_TEXT_CLEAN_SQL = f"SELECT line_no, reviewId, {_CLEAN.format(c='content')} AS content_clean FROM store_reviews"
 
@@ -154,10 +156,8 @@ SELECT epoch_ms(date_trunc('day', "at")) AS date, avg(score) AS avg_score FROM s
 def _loaded_store(spark: SparkSession, tables_dir: str) -> DataFrame:
     use_utc(spark)
     root = work_dir(spark, "review_store")
-    table = VersionedTable(spark, root, REVIEW_SCHEMA)
-    table.ensure()
     load_into_store(spark, root, read_table(spark, tables_dir, "store_reviews"), version=1)
-    return table.read()
+    return review_store(spark, root).read()
 
 
 def run_review_text_clean(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -24,10 +24,9 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType, Tim
 
 from tessera.functions.time import US_DATETIME
 from tessera.operators.relational import last_per_key
-from tessera.operators.upsert import upsert
 from tessera.plans.alerts import DEFAULT_THRESHOLD, LOG_SCHEMA, error_counts, error_events
 from tessera.sinks.append_log import AppendLog
-from tessera.sinks.versioned import VersionedTable
+from tessera.sinks.keyed import KeyedTable
 from tessera.sources.files import CSV_READ_OPTIONS
 
 MINUTE_TYPE = "common_fatal_error"
@@ -38,6 +37,8 @@ MESSAGE_KEYS = ["type", "start", "end", "errorCount"]
 OPTIONAL_KEYS = ["bundle_id"]
 
 MESSAGE_FILE_SCHEMA = StructType([StructField("value", StringType())])
+#: Alerts are few, and each part costs a file.
+OUTBOX_PARTS = 8
 OUTBOX_SCHEMA = StructType(
     [
         StructField("type", StringType()),
@@ -208,9 +209,9 @@ def render_alerts(events: DataFrame, threshold: int = DEFAULT_THRESHOLD) -> Data
     """Alerts above ``threshold`` as e-mails: subject 'Alert <type>!' and a three-line body."""
     subject = F.concat(F.lit("Alert "), F.col("type"), F.lit("!"))
     period = F.concat(F.lit("In period from "), F.col("_start_text"), F.lit(" to "), F.col("_end_text"))
-    count = F.concat(F.col("errorCount").cast("string"), F.lit(" errors received."))
-    bundle = F.when(F.col("bundle_id").isNotNull(), F.concat(F.lit("Bundle: "), F.col("bundle_id")))
-    body = F.concat_ws("\n", subject, bundle, period, count)
+    bundle = F.coalesce(F.concat(F.lit(" for "), F.col("bundle_id")), F.lit(""))
+    count = F.concat(F.col("errorCount").cast("string"), F.lit(" errors received"), bundle, F.lit("."))
+    body = F.concat_ws("\n", subject, period, count)
     return events.where(F.col("errorCount") > threshold).select(
         "type", "bundle_id", "start", "end", "errorCount", subject.alias("subject"), body.alias("body"), "_batch"
     )
@@ -218,7 +219,8 @@ def render_alerts(events: DataFrame, threshold: int = DEFAULT_THRESHOLD) -> Data
 
 class Outbox:
     def __init__(self, spark: SparkSession, root: str):
-        self.mail = VersionedTable(spark, f"{root}/outbox", OUTBOX_SCHEMA)
+        latest = [F.col("_batch"), F.col("errorCount")]
+        self.mail = KeyedTable(spark, f"{root}/outbox", OUTBOX_SCHEMA, ["type", "bundle_id", "start"], latest, parts=OUTBOX_PARTS)
         self.quarantine = AppendLog(spark, f"{root}/quarantine", QUARANTINE_SCHEMA)
 
 
@@ -237,7 +239,6 @@ def start_notifier(
     winning, so one window yields one e-mail holding its latest count.
     """
     outbox = Outbox(spark, outbox_root)
-    outbox.mail.ensure()
     outbox.quarantine.ensure()
     batch_col = F.regexp_extract(F.col("_metadata.file_path"), r"/batch=([0-9]+)/", 1).cast("bigint")
     streams = [
@@ -253,10 +254,7 @@ def start_notifier(
     def deliver(batch: DataFrame, batch_id: int) -> None:
         events, rejected = decode_alerts(batch)
         outbox.quarantine.write(rejected, batch_id)
-        mails = render_alerts(events, threshold)
-        current = outbox.mail.read_before(batch_id + 1)
-        updated = upsert(current, mails, ["type", "bundle_id", "start"], [F.col("_batch"), F.col("errorCount")])
-        outbox.mail.write(updated, batch_id + 1)
+        outbox.mail.upsert(render_alerts(events, threshold), batch_id)
 
     writer = messages.writeStream.foreachBatch(deliver).option("checkpointLocation", checkpoint)
     if available_now:

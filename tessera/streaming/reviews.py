@@ -3,7 +3,7 @@
 A file stream over the landing folder replaces polling: with ``availableNow`` the
 query processes every export that has arrived and stops, and its checkpoint records
 which files were loaded, so a restart never loads a file twice. Each micro-batch is
-upserted into the review store as a new version numbered by the batch id.
+upserted into the review store; its number lets a replayed batch change nothing.
 """
 
 from __future__ import annotations

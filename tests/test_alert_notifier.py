@@ -53,6 +53,17 @@ def test_outbox_keeps_one_mail_per_window_with_latest_count(spark):
     assert [r.value for r in quarantined] == ["garbage"]
 
 
+def test_mail_names_the_bundle_behind_the_count(spark):
+    # made-up alert messages
+    w = '"start":"2026-03-02T13:00:00.000Z","end":"2026-03-02T14:00:00.000Z"'
+    values = ['{"type":"bundle_id_fatal_error","bundle_id":"com.example.game",' + w + ',"errorCount":12}',
+              '{"type":"bundle_id_fatal_error",' + w + ',"errorCount":11}', '{"type":"bundle_id_fatal_error",' + w + ',"errorCount":10}']
+    events, _ = live.decode_alerts(spark.createDataFrame([(v, 0) for v in values], "value string, _batch long"))
+    head = "Alert bundle_id_fatal_error!\nIn period from 2026-03-02T13:00:00.000Z to 2026-03-02T14:00:00.000Z\n"
+    assert sorted(r.body for r in live.render_alerts(events).collect()) == [
+        head + "11 errors received.", head + "12 errors received for com.example.game."]
+
+
 def test_sliding_stream_catches_a_burst_across_a_boundary(spark):
     from tessera.plans.alerts import LOG_SCHEMA
 

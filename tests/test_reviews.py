@@ -35,6 +35,12 @@ def test_clean_text_rules(spark):
     assert _clean(spark, texts) == ["café", "", "ab", "a b", "Привет, мир!", None, "xyz", "ok fine"]
 
 
+def test_letters_that_meet_are_joined(spark):
+    # Two Korean letter parts with a zero-width space between them, and an e with an accent behind a removed star.
+    once = _clean(spark, ["\u1100\u200b\u1161", "e\u2605\u0301"])
+    assert once == ["\uac00", "e"] == _clean(spark, once)
+
+
 def test_clean_text_is_idempotent(spark, sf001):
     df = spark.read.parquet(f"{sf001}/store_reviews.parquet").select(clean_text(F.col("content")).alias("c"))
     assert df.where(F.col("c") != clean_text(F.col("c"))).count() == 0
@@ -58,7 +64,6 @@ def test_upsert_keeps_latest_and_replay_is_a_no_op(spark):
 
 
 def test_stream_loads_each_export_once(spark):
-    from tessera.sinks.versioned import VersionedTable
     from tessera.streaming.reviews import start_reviews_load
 
     root = tempfile.mkdtemp(prefix="reviews-stream-")
@@ -69,8 +74,8 @@ def test_stream_loads_each_export_once(spark):
     _export(spark, [("r1", "second", t + dt.timedelta(hours=1), 2), ("r2", "b", t, 3)]).write.mode("append").option("header", True).option("timestampFormat", reviews.EXPORT_TIME_FORMAT).csv(landing)
     start_reviews_load(spark, landing, store, ckpt).awaitTermination()
     start_reviews_load(spark, landing, store, ckpt).awaitTermination()
-    table = VersionedTable(spark, store, reviews.REVIEW_SCHEMA)
+    table = reviews.review_store(spark, store)
     stored = table.read().collect()
     assert {(r.reviewId, r.content) for r in stored} == {("r1", "second"), ("r2", "b")}
     assert {r.at for r in stored} == {t, t + dt.timedelta(hours=1)}
-    assert len(table.versions()) == 2
+    assert len(table.staged.versions()) == 2
