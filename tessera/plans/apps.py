@@ -23,6 +23,7 @@ from pyspark.sql.types import (
 )
 
 from tessera.operators.changes import apply_changes, capture_changes
+from tessera.operators.ranking import with_dense_rank
 from tessera.operators.relational import first_per_key
 from tessera.session import use_utc, work_dir
 from tessera.sinks.append_log import AppendLog
@@ -114,6 +115,26 @@ def run_apps_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return version_history(read_table(spark, tables_dir, "app_listings"))
 
 
+def app_charts(lines: DataFrame) -> DataFrame:
+    """``month, id, title, primary_genre, total_number_of_ratings, place, last_place, climbed``: monthly charts by genre.
+
+    The app with the most ratings of a month and genre has place 1; apps with equally many share a
+    place. ``last_place`` is the app's place in the same genre one snapshot before, if it had one.
+    """
+    rows = all_snapshots(lines.where("id IS NOT NULL")).select("month", "id", "title", "primary_genre", "total_number_of_ratings")
+    months = rows.select("month").distinct().select("month", F.row_number().over(Window.orderBy("month")).alias("_nth"))
+    known = rows.where("primary_genre IS NOT NULL AND total_number_of_ratings IS NOT NULL")
+    placed = with_dense_rank(known, ["month", "primary_genre"], "total_number_of_ratings", "place").join(F.broadcast(months), "month")
+    by_month = Window.partitionBy("id", "primary_genre").orderBy("_nth")
+    last = F.when(F.lag("_nth").over(by_month) == F.col("_nth") - 1, F.lag("place").over(by_month))
+    charts = placed.withColumn("last_place", last).withColumn("climbed", F.col("last_place") - F.col("place"))
+    return charts.drop("_nth")
+
+
+def run_app_charts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return app_charts(read_table(spark, tables_dir, "app_listings"))
+
+
 def store_snapshots(spark: SparkSession, lines: DataFrame, path: str) -> DataFrame:
     """Every month's snapshot, computed once and stored partitioned by month."""
     all_snapshots(lines).write.mode("overwrite").partitionBy("month").parquet(path)
@@ -226,6 +247,20 @@ FROM snap WHERE pos = 1 AND month = (SELECT max(month) FROM snap)
 
 APPLY_CHANGES_SQL = _LAST_SNAPSHOT_SQL
 
+APP_CHARTS_SQL = """
+WITH lines AS (
+  SELECT *, replace(regexp_extract(source_file, '^apps_catalog_([0-9]{4}_[0-9]{2})-', 1), '_', '-') AS month FROM app_listings
+  WHERE regexp_full_match(source_file, 'apps_catalog_[0-9]{4}_[0-9]{2}-[0-9]{5}\\.csv') AND id IS NOT NULL),
+snap AS (SELECT * FROM lines QUALIFY row_number() OVER (PARTITION BY month, id ORDER BY line_no, source_file) = 1),
+months AS (SELECT month, row_number() OVER (ORDER BY month) AS nth FROM (SELECT DISTINCT month FROM snap)),
+placed AS (
+  SELECT month, nth, id, title, primary_genre, total_number_of_ratings,
+         CAST(dense_rank() OVER (PARTITION BY month, primary_genre ORDER BY total_number_of_ratings DESC) AS INTEGER) AS place
+  FROM snap JOIN months USING (month) WHERE primary_genre IS NOT NULL AND total_number_of_ratings IS NOT NULL)
+SELECT a.month, a.id, a.title, a.primary_genre, a.total_number_of_ratings, a.place, b.place AS last_place, b.place - a.place AS climbed
+FROM placed a LEFT JOIN placed b ON a.id = b.id AND a.primary_genre = b.primary_genre AND b.nth = a.nth - 1
+"""
+
 
 CAPTURE_COLUMNS = [
     "id", "_action", "_is_update", "title", "total_average_rating", "total_number_of_ratings", "price_usd",

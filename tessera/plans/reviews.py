@@ -8,7 +8,7 @@ counts as the latest) and, on equal ``at``, the greatest export line.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType, TimestampType
 
@@ -110,6 +110,27 @@ def complaint_words(store: DataFrame) -> DataFrame:
     return counts.join(F.broadcast(every)).select("word", "low_reviews", "high_reviews", lift.alias("lift"))
 
 
+def version_scores(store: DataFrame) -> DataFrame:
+    """``version, reviews, avg_score, low_share, previous_version, score_change``: each app version against the one before.
+
+    Versions are numbers joined by dots and ordered group by group. Reviews without such a version or
+    without a score are left out. ``low_share`` is the share of scores 1 and 2.
+    """
+    scored = store.where(F.col("reviewCreatedVersion").rlike(r"^[0-9]+(\.[0-9]+)*\z") & F.col("score").isNotNull())
+    versions = scored.groupBy(F.col("reviewCreatedVersion").alias("version")).agg(
+        F.count("*").alias("reviews"), F.avg("score").alias("avg_score"), F.avg(F.col("score").isin(1, 2).cast("int")).alias("low_share")
+    )
+    # A number of any length, as its digits without leading zeros: the longer is the larger.
+    number = lambda x: F.struct(F.length(F.ltrim(x, F.lit("0"))), F.ltrim(x, F.lit("0")))
+    in_order = Window.orderBy(F.transform(F.split("version", r"\."), number), "version")
+    versions = versions.withColumn("previous_version", F.lag("version").over(in_order))
+    return versions.withColumn("score_change", F.col("avg_score") - F.lag("avg_score").over(in_order))
+
+
+def run_version_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return version_scores(_store_after_load(spark, tables_dir))
+
+
 def run_complaint_words(spark: SparkSession, tables_dir: str) -> DataFrame:
     return complaint_words(_store_after_load(spark, tables_dir))
 
@@ -152,6 +173,15 @@ WITH store AS ({_STORE_SQL})
 SELECT epoch_ms(date_trunc('day', "at")) AS date, avg(score) AS avg_score FROM store GROUP BY 1
 """
 
+VERSION_SCORES_SQL = f"""
+WITH store AS ({_STORE_SQL}),
+versions AS (
+  SELECT reviewCreatedVersion AS version, count(*) AS reviews, avg(score) AS avg_score, avg(CAST(score <= 2 AS INTEGER)) AS low_share
+  FROM store WHERE regexp_full_match(reviewCreatedVersion, '[0-9]+(\\.[0-9]+)*') AND score IS NOT NULL GROUP BY 1)
+SELECT *, lag(version) OVER w AS previous_version, avg_score - lag(avg_score) OVER w AS score_change FROM versions
+WINDOW w AS (ORDER BY list_transform(string_split(version, '.'), lambda x: CAST(x AS HUGEINT)), version)
+"""
+
 
 def _loaded_store(spark: SparkSession, tables_dir: str) -> DataFrame:
     use_utc(spark)

@@ -9,6 +9,7 @@ from tests.oracle import assert_matches
 CASES = [
     (apps.run_capture_changes, apps.CAPTURE_CHANGES_SQL),
     (apps.run_apply_changes, apps.APPLY_CHANGES_SQL),
+    (apps.run_app_charts, apps.APP_CHARTS_SQL),
 ]
 
 

@@ -13,6 +13,7 @@ CASES = [
     (reviews.run_review_text_clean, reviews.REVIEW_TEXT_CLEAN_SQL, False),
     (reviews.run_reviews_load, reviews.REVIEWS_LOAD_SQL, False),
     (reviews.run_latest_reviews, reviews.LATEST_REVIEWS_SQL, True),
+    (reviews.run_version_scores, reviews.VERSION_SCORES_SQL, False),
     (reviews.run_short_reviews, reviews.SHORT_REVIEWS_SQL, False),
     (reviews.run_daily_review_score, reviews.DAILY_REVIEW_SCORE_SQL, False),
 ]
@@ -25,6 +26,13 @@ def test_review_jobs_match_sql(spark, data_root, folder, job, sql, ordered):
     assert_matches(job(spark, tables), tables, sql, ordered=ordered)
 
 
+def test_versions_are_ordered_by_their_numbers(spark):
+    versions = ["24.9.0", "24.10.0", "24.10", "1.01", "1.1", "1." + "9" * 30, "-", "1..2", "v1", "1.2\n", None]
+    store = spark.createDataFrame([(x, 5) for x in versions] + [("3.0", None)], "reviewCreatedVersion string, score int")
+    before = {x.version: x.previous_version for x in reviews.version_scores(store).collect()}
+    assert before == {"1.01": None, "1.1": "1.01", "1." + "9" * 30: "1.1", "24.9.0": "1." + "9" * 30, "24.10": "24.9.0", "24.10.0": "24.10"}
+
+
 def _clean(spark, texts):
     df = spark.createDataFrame([(t,) for t in texts], "t string")
     return [r[0] for r in df.select(clean_text(F.col("t"))).collect()]
