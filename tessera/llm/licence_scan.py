@@ -33,12 +33,28 @@ FALSE_ALARMS = 0.01
 MIN_SIMILARITY = 0.6
 #: Words in a window, for short notices and for long ones. Each window starts half a window after the one before.
 WINDOWS = (16, 80)
+#: Every notice has one of these words, and ordinary prose hardly ever.
+SIGNS = ("licen[sc]e[ds]?", "copyright(?:ed)?", "reserved", "permission", "redistribut(?:e|ion)", "distribute", "unencumbered", "cc0")
+#: What a notice says of its licence: the name before "license", and the version or kind.
+_STATED = (
+    r"([a-z0-9-]+)\s+(?:public\s+)?licen[sc]e\b",
+    r"\b(?:version|v\.?|licen[sc]e,?)\s*([0-9]+(?:\.[0-9]+)*)",
+    r"\bcc[ -]((?:by|nc|nd|sa|[0-9.]+|[ -])+)",
+    r"\battribution[a-z-]*\s+([0-9.]+)",
+)
+_WORD = r"[a-z0-9]+(?:\.[0-9]+)*"
 
 
 def _words(paragraph: Column, stop_words: list[str]) -> Column:
-    """Lower-case words and numbers in order, without stop words."""
-    found = F.regexp_extract_all(F.lower(paragraph), F.lit(r"[a-z0-9]+(?:\.[0-9]+)*"), F.lit(0))
-    return F.filter(found, lambda x: ~x.isin(stop_words))
+    """Lower-case words and numbers in order, without stop words. Version 3.0 is the same as 3."""
+    found = F.regexp_extract_all(F.lower(paragraph), F.lit(_WORD), F.lit(0))
+    return F.filter(F.transform(found, lambda x: F.regexp_replace(x, r"\.0$", "")), lambda x: ~x.isin(stop_words))
+
+
+def _stated(paragraph: Column, stop_words: list[str]) -> Column:
+    """The words by which a paragraph names its licence."""
+    phrases = F.concat(*(F.regexp_extract_all(F.lower(paragraph), F.lit(x), F.lit(1)) for x in _STATED))
+    return _words(F.array_join(phrases, " "), stop_words)
 
 
 def _terms(words: Column) -> Column:
@@ -102,7 +118,8 @@ class LicenceClassifier:
 
         similarity is the share of a whole paragraph's notice terms that a notice of the predicted
         licence has; for a window, the share of a notice's terms that the window has. licence is
-        ``unknown`` if the probability or the similarity is too low. matched are the terms that
+        ``unknown`` if the probability or the similarity is too low, or if the paragraph states a
+        name or version that no notice of the licence has. matched are the terms that
         the notices of the licence have as well.
         """
         words = _words(F.col("paragraph"), self.stop_words)
@@ -118,7 +135,8 @@ class LicenceClassifier:
         held = F.array_max(F.transform("notices", lambda x: F.size(F.array_intersect("terms", x)) / F.size(x)))
         names = F.array(*map(F.lit, NOTICES))
         best = best.withColumn("similarity", F.when(F.col("whole"), shared / told).otherwise(held))
-        sure = (F.col("probability") >= self.min_probability) & (F.col("similarity") >= MIN_SIMILARITY)
+        other = F.array_except(_stated(F.col("paragraph"), self.stop_words), F.col("every"))
+        sure = (F.col("probability") >= self.min_probability) & (F.col("similarity") >= MIN_SIMILARITY) & (F.size(other) == 0)
         licence = F.when(sure, F.get(names, F.col("label"))).otherwise(UNKNOWN)
         best = best.withColumns({"licence": licence, "matched": F.array_intersect("terms", "every")})
         return best.select(*paragraphs.columns, "licence", "probability", "similarity", "matched")
@@ -134,9 +152,10 @@ def scan_licences(docs: DataFrame) -> DataFrame:
     notices of all of them; a null doc_id has none. Other columns are not read.
     """
     classifier = LicenceClassifier(docs.sparkSession)
-    likely = docs.where(F.col("doc_id").isNotNull() & F.lower("text").rlike(classifier.may_match))
+    signs = rf"\b(?:{'|'.join(SIGNS)})\b"
+    likely = docs.where(F.col("doc_id").isNotNull() & F.lower("text").rlike(signs))
     lines = likely.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "paragraph"))
-    pieces = lines.where(F.lower("paragraph").rlike(classifier.may_match)).select("doc_id", "line", F.explode(_windows(F.col("paragraph"))).alias("piece"))
+    pieces = lines.where(F.lower("paragraph").rlike(signs)).select("doc_id", "line", F.explode(_windows(F.col("paragraph"))).alias("piece"))
     found = classifier.classify(pieces.select("doc_id", "line", "piece.*")).where(F.col("licence") != UNKNOWN)
     best = F.max_by(F.struct("probability", "similarity", "matched"), F.struct("whole", "similarity", "probability"))
     found = found.groupBy("doc_id", "line", "licence").agg(best.alias("best")).select("doc_id", "line", "licence", "best.*")

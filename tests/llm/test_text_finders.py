@@ -1,11 +1,13 @@
 import random
 import re
+import time
 
 import pytest
 
 from tessera.llm import decontamination
 from tessera.llm.decontamination import find_benchmark
-from tessera.llm.licence_scan import scan_licences
+from tessera.llm.licence_notices import NOTICES
+from tessera.llm.licence_scan import SIGNS, scan_licences
 from tessera.llm.personal_data import find_personal_data, luhn, mark_personal_data, mod97, redact
 from tests.llm.conftest import prose
 
@@ -100,6 +102,27 @@ def test_licence_notices(spark, odd_docs, no_docs):
     assert scan_licences(no_docs).collect() == []
 
 
+def test_other_licences_are_not_mistaken(spark):
+    texts = ["licensed under CC BY 3.0", "licensed under CC BY-ND 4.0", "Apache License, Version 1.1", "BSD 2-Clause License", "Eclipse Public License, version 2.0", "ISC License",
+             "Licensed under the GNU General Public License, version 3.0", "Released under the BSD 3-Clause License.",
+             "Licensed under the GNU Lesser General Public License, version 3.", "Licensed under the GNU Affero General Public License, version 3.", "licensed under the GNU General Public License, version 2.0"]
+    found = {x["doc_id"]: x["licences"] for x in scan_licences(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
+    assert found == {i: [] for i in range(6)} | {6: ["GPL-3.0"], 7: ["BSD-3-Clause"], 8: ["LGPL-3.0"], 9: ["AGPL-3.0"], 10: ["GPL-2.0"]}
+
+
+def test_every_known_notice_has_a_sign():
+    signs = re.compile(rf"\b(?:{'|'.join(SIGNS)})\b", re.IGNORECASE)
+    assert all(signs.search(text) for texts in NOTICES.values() for text in texts)
+
+
+def test_long_contact_lists_take_little_time():
+    # Made-up addresses and numbers.
+    text = "".join(f"name{i}@example.com call 0301 555 {i % 9000 + 1000}\n" for i in range(45_000))
+    start = time.process_time()
+    found = find_personal_data(text)
+    assert len(text) > 1_800_000 and len(found) == 90_000 and time.process_time() - start < 30
+
+
 APACHE = (
     'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the License. '
     "You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0 Unless required by applicable law or agreed to in "
