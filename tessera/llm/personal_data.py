@@ -10,7 +10,9 @@ from __future__ import annotations
 
 import re
 import string
+from bisect import bisect_left
 from collections.abc import Iterator
+from itertools import accumulate
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -134,8 +136,10 @@ def find_personal_data(text: str | None) -> list[Span]:
     more = [_scored("iban", text, *x) for x in _ibans(text)]
     more += [_scored("local_phone", text, *x.span()) for x in _LOCAL.finditer(text)]
     taken = sorted(found)
+    starts, last_ends = [x.start for x in taken], list(accumulate((x.end for x in taken), max))
     for span in more:
-        if span.score >= MIN_SCORE and not any(span.start < x.end and x.start < span.end for x in taken):
+        before = bisect_left(starts, span.end)
+        if span.score >= MIN_SCORE and not (before and last_ends[before - 1] > span.start):
             found.append(span)
     return sorted(found, key=lambda x: (x.start, KINDS.index(x.kind)))
 
@@ -155,7 +159,8 @@ def redact(text: str | None, spans: list[Span]) -> str | None:
 def mark_personal_data(docs: DataFrame) -> DataFrame:
     """``docs`` with personal_data, the spans in each text, and redacted_text.
 
-    A null text has no spans and stays null. Columns named like the added ones are replaced.
+    A null text has no spans and stays null. Every row is read by itself, so repeated rows get the
+    same spans, and the time for a long text grows with its length. Columns named like the added ones are replaced.
     """
     kind = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32()), ("kind", pa.string()), ("score", pa.float64())]))
 
