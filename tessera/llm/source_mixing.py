@@ -112,7 +112,7 @@ def _pieces(sized: DataFrame, weights: tuple[float, ...], max_repeats: int) -> D
 
     known = _small(targets.select("source", "nth", "source_size", "target"), targets).alias("t")
     placed = sized.alias("d").join(known, F.expr("d.source <=> t.source")).drop("source")
-    placed = placed.withColumn("order", F.xxhash64("doc_id", F.lit("mix"))).withColumn("group", F.pmod("order", F.lit(1 + rows // GROUP_ROWS)))
+    placed = placed.withColumn("order", F.xxhash64("doc_id", F.when(F.col("doc_id").isNull(), F.col("row")), F.lit("mix"))).withColumn("group", F.pmod("order", F.lit(1 + rows // GROUP_ROWS)))
     within = Window.partitionBy("nth", "group").orderBy("order", "doc_id", "size", "row").rowsBetween(Window.unboundedPreceding, 0)
     placed = _before(placed.withColumn("n", F.sum("size").over(within)), "group").withColumn("end", F.col("before") + F.col("n"))
     placed = placed.withColumn("start", F.col("end") - F.col("size"))
