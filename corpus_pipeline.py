@@ -7,6 +7,8 @@ folder and reads it again, so a lost executor costs at most one stage.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,28 +20,50 @@ from tessera.llm.source_mixing import mix_texts
 from tessera.session import work_dir
 
 
+def _with_own_columns(docs: DataFrame, step: Callable[[DataFrame], DataFrame], used: tuple[str, ...]) -> DataFrame:
+    """What ``step`` makes of ``docs``, with the caller's columns that are named like one in ``used`` kept as ``_own_<name>``."""
+    own = [x for x in docs.columns if x.lower() in used]
+    return step(docs.withColumns({f"_own_{x}": F.col(x) for x in own}))
+
+
+def _as_before(judged: DataFrame, docs: DataFrame) -> DataFrame:
+    """The columns of ``docs``, as the caller had them."""
+    return judged.select(*(F.col(f"_own_{x}" if f"_own_{x}" in judged.columns else x).alias(x) for x in docs.columns))
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents that the quality classifier, fitted on the labels, rejects."""
+    """Drop documents that the quality classifier, fitted on the labels, rejects. Null and empty texts are judged like any other."""
     labels = spark.read.parquet(f"{tables_dir}/labels.parquet").select("doc_id", F.col("quality").alias("label"))
-    return score_quality(docs, labels).where("is_good").select(docs.columns)
+    judged = _with_own_columns(docs, lambda x: score_quality(x, labels), ("quality", "is_good", "n_chars"))
+    return _as_before(judged.where("is_good"), docs)
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the smallest doc_id of every group of near copies. Rows without a doc_id all stay."""
-    known = docs.where("doc_id IS NOT NULL")
-    first = near_duplicates(known).where("doc_id = component_id").select("doc_id")
-    return known.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns).unionByName(docs.where("doc_id IS NULL"))
+    """Keep one document of every group of near copies, that with the smallest doc_id.
+
+    Every row is a document, so texts that share a doc_id, or have none, only go if they are near
+    copies. Null and empty texts are near copies of each other.
+    """
+    folder = work_dir(spark, "corpus-rows")
+    docs.withColumn("_row", F.monotonically_increasing_id()).write.parquet(folder)
+    stored = spark.read.parquet(folder)
+    groups = near_duplicates(stored.select(F.col("_row").alias("doc_id"), "text")).select(F.col("doc_id").alias("_row"), "component_id")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "_row")
+    first = stored.select("_row", "doc_id").join(groups, "_row").groupBy("component_id").agg(F.min(order).alias("first"))
+    return stored.join(first.select("first._row"), "_row", "left_semi").select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents of which a twentieth or more are passages of benchmark items."""
-    return find_benchmark(docs, spark.read.parquet(f"{tables_dir}/benchmark.parquet")).where("NOT contaminated").select(docs.columns)
+    """Drop documents of which a twentieth or more are passages of benchmark items. Null and empty texts stay."""
+    benchmark = spark.read.parquet(f"{tables_dir}/benchmark.parquet")
+    judged = _with_own_columns(docs, lambda x: find_benchmark(x, benchmark), ("n_words", "n_hit", "hit_spans", "item_ids", "contaminated"))
+    return _as_before(judged.where("NOT contaminated"), docs)
 
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Replace personal data in the texts by its kind."""
-    found = mark_personal_data(docs)
-    return found.withColumns({"text": F.col("redacted_text"), "n_chars": F.char_length("redacted_text").cast(docs.schema["n_chars"].dataType)}).select(docs.columns)
+    """Replace personal data in the texts by its kind. A null text stays null."""
+    found = _with_own_columns(docs, mark_personal_data, ("personal_data", "redacted_text"))
+    return _as_before(found.withColumns({"text": F.col("redacted_text"), "n_chars": F.char_length("redacted_text").cast(docs.schema["n_chars"].dataType)}), docs)
 
 
 def mix_by_source(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
