@@ -44,13 +44,11 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
     Every row is a document, so texts that share a doc_id, or have none, only go if they are near
     copies. Null and empty texts are near copies of each other.
     """
-    folder = work_dir(spark, "corpus-rows")
-    docs.withColumn("_row", F.monotonically_increasing_id()).write.parquet(folder)
-    stored = spark.read.parquet(folder)
-    groups = near_duplicates(stored.select(F.col("_row").alias("doc_id"), "text")).select(F.col("doc_id").alias("_row"), "component_id")
-    order = F.struct(F.col("doc_id").isNull(), "doc_id", "_row")
-    first = stored.select("_row", "doc_id").join(groups, "_row").groupBy("component_id").agg(F.min(order).alias("first"))
-    return stored.join(first.select("first._row"), "_row", "left_semi").select(docs.columns)
+    known = F.coalesce(F.col("doc_id").cast("long"), F.lit(0))
+    own = F.struct(F.col("doc_id").isNull().alias("unnamed"), known.alias("doc_id"), F.xxhash64("text").alias("text"))
+    groups = near_duplicates(docs.select(own.alias("doc_id"), "text"))
+    first = groups.where("doc_id = component_id").select(F.col("doc_id").alias("_own"))
+    return docs.withColumn("_own", own).join(first, "_own", "left_semi").dropDuplicates(["_own"]).select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
