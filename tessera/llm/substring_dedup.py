@@ -8,13 +8,15 @@ words to remove.
 
 How the work is spread: an edge goes to the bucket of its smallest five-word hash, which
 neighbouring edges share, so they travel and compact together. The number of buckets follows
-the size of the texts, which bounds each. Before the shuffle, a task keeps of each edge only
-the occurrences in the smallest doc_id it has read; what later documents of the same task
-repeat is settled on the spot. A passage in every document therefore reaches its bucket once
-for each task, not once for each document.
+the size of the texts. Before the shuffle, a task keeps of each edge only the occurrences in the
+smallest doc_id it has read; what later documents of the same task repeat is settled on the
+spot. A passage in every document therefore reaches its bucket once for each task, not once for
+each document. Five words that very many different edges share, such as a common phrase with
+other words around it, are found by a first pass, and their edges are dealt over several buckets
+by the hash of the whole edge. Equal edges still meet, so this changes no result.
 
 Edges are compared by a 64-bit hash and by 32 bits of the five-word hash, and a path by the
-coordinates of all its edges.
+coordinates of all its edges. Where different texts share a doc_id, each is told by its own hash.
 """
 
 from __future__ import annotations
@@ -33,9 +35,14 @@ from tessera.llm.words import find_words, mix, run_hashes, slices
 ANCHOR_WORDS = 5
 BUCKET_BYTES = 4 << 20
 EDGES_AT_ONCE = 1 << 20
+#: More edges than this around the same five words are split.
+CROWD_EDGES = 1 << 18
+#: One of so many edges is counted to find these words. It decides where edges go, not what is found.
+COUNTED_EDGES = 64
 
-_EDGES = "bucket int, docs binary, starts binary, sizes binary, checks binary, hashes binary, source_docs binary, source_starts binary"
-_PATHS = "doc_id long, start int, edges int, source_doc_id long, source_start int"
+_PACKED = ("docs", "keys", "starts", "sizes", "checks", "hashes", "source_docs", "source_starts")
+_EDGES = "bucket int, " + ", ".join(f"{x} binary" for x in _PACKED)
+_PATHS = "doc_id long, text_key long, start int, edges int, source_doc_id long, source_start int"
 
 
 def _pack(values: np.ndarray, cuts: np.ndarray) -> pa.Array:
@@ -66,41 +73,56 @@ def _first(same: np.ndarray) -> np.ndarray:
     return np.repeat(begins, np.diff(np.append(begins, len(same) + 1)))
 
 
-def _settle(doc, start, edge, anchor, buckets: int) -> Iterator[pa.RecordBatch]:
+def _bucket(edge: np.ndarray, anchor: np.ndarray, buckets: int, crowded: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
+    """The bucket of every edge: that of its anchor, or one of several if the anchor is crowded."""
+    anchors, parts = crowded
+    if len(anchors):
+        at = np.minimum(np.searchsorted(anchors, anchor), len(anchors) - 1)
+        anchor = np.where(anchors[at] == anchor, mix(anchor + edge % parts[at]), anchor)
+    return (anchor % np.uint64(buckets)).astype(np.int32)
+
+
+def _settle(doc, key, start, edge, anchor, buckets: int, crowded: tuple[np.ndarray, np.ndarray]) -> Iterator[pa.RecordBatch]:
     """Rows for the buckets, and one row with the paths that these documents settle among themselves."""
-    kind = pa.schema([("bucket", pa.int32()), *((x, pa.binary()) for x in ("docs", "starts", "sizes", "checks", "hashes", "source_docs", "source_starts"))])
-    order = np.lexsort((start, doc))
-    doc, start, edge, anchor = (x[order] for x in (doc, start, edge, anchor))
+    kind = pa.schema([("bucket", pa.int32()), *((x, pa.binary()) for x in _PACKED)])
+
+    def rows(bucket: np.ndarray, cuts: np.ndarray, **packed: pa.Array) -> pa.RecordBatch:
+        none = pa.nulls(len(bucket), pa.binary())
+        # Keys are all zero unless different texts share a doc_id, and then not sent.
+        keys = _pack(packed.pop("key"), cuts) if key.any() else none
+        return pa.RecordBatch.from_arrays([pa.array(bucket, pa.int32()), *(keys if x == "keys" else packed.get(x, none) for x in _PACKED)], schema=kind)
+
+    order = np.lexsort((start, key, doc))
+    doc, key, start, edge, anchor = (x[order] for x in (doc, key, start, edge, anchor))
     order = np.argsort(edge, kind="stable")
     source = np.empty(len(order), dtype=np.int64)
     source[order] = order[_first(edge[order][1:] == edge[order][:-1])]
     known = doc[source] < doc
 
     if known.any():
-        d, s, sd, ss = doc[known], start[known], doc[source[known]], start[source[known]]
-        at = _runs(s, ss, steady=(d, sd))
+        d, t, s = doc[known], key[known], start[known]
+        sd, st, ss = (x[source[known]] for x in (doc, key, start))
+        at = _runs(s, ss, steady=(d, t, sd, st))
         cuts = np.array([0, len(at)])
-        none = pa.nulls(1, pa.binary())
-        row = [pa.array([int(mix(d[:1].astype(np.uint64))[0] % np.uint64(buckets))], pa.int32()), _pack(d[at], cuts), _pack(s[at], cuts), _pack(_sizes(at, len(d)), cuts), none, none, _pack(sd[at], cuts), _pack(ss[at], cuts)]
-        yield pa.RecordBatch.from_arrays(row, schema=kind)
-
-    doc, start, edge, anchor = (x[~known] for x in (doc, start, edge, anchor))
-    bucket = (anchor % np.uint64(buckets)).astype(np.int32)
-    order = np.argsort(bucket, kind="stable")
-    doc, start, edge, anchor, bucket = (x[order] for x in (doc, start, edge, anchor, bucket))
-    at = _runs(start, steady=(doc, anchor))
-    rows = _runs(steady=(bucket,))
-    cuts = np.append(np.searchsorted(at, rows), len(at))
-    none = pa.nulls(len(rows), pa.binary())
-    row = [pa.array(bucket[rows]), _pack(doc[at], cuts), _pack(start[at], cuts), _pack(_sizes(at, len(doc)), cuts), _pack((anchor[at] >> np.uint64(32)).astype(np.uint32), cuts), _pack(edge, np.append(rows, len(edge))), none, none]
-    yield pa.RecordBatch.from_arrays(row, schema=kind)
-
-
-def _edges(batches: Iterator[pa.RecordBatch], k: int, buckets: int) -> Iterator[pa.RecordBatch]:
+        bucket = (mix(d[:1].astype(np.uint64)) % np.uint64(buckets)).astype(np.int32)
+        yield rows(bucket, cuts, docs=_pack(d[at], cuts), key=t[at], starts=_pack(s[at], cuts), sizes=_pack(_sizes(at, len(d)), cuts), source_docs=_pack(sd[at], cuts), source_starts=_pack(ss[at], cuts))
+
+    bucket = _bucket(edge, anchor, buckets, crowded)
+    order = np.flatnonzero(~known)
+    order = order[np.argsort(bucket[order], kind="stable")]
+    d, t, start, edge, anchor, bucket = (x[order] for x in (doc, key, start, edge, anchor, bucket))
+    at = _runs(start, steady=(d, t, anchor, bucket))
+    first = _runs(steady=(bucket,))
+    cuts = np.append(np.searchsorted(at, first), len(at))
+    yield rows(bucket[first], cuts, docs=_pack(d[at], cuts), key=t[at], starts=_pack(start[at], cuts), sizes=_pack(_sizes(at, len(d)), cuts), checks=_pack((anchor[at] >> np.uint64(32)).astype(np.uint32), cuts), hashes=_pack(edge, np.append(first, len(edge))))
+
+
+def _read_edges(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[tuple[np.ndarray, ...]]:
+    """doc_id, text key, first word, hash and anchor of every edge, about EDGES_AT_ONCE at a time."""
     width = min(ANCHOR_WORDS, k)
     held, count = [], 0
     for batch in batches:
-        ids = batch.column(0).to_numpy()
+        ids, keys = batch.column(0).to_numpy(), batch.column(2).to_numpy()
         for first, texts in slices(batch.column(1)):
             words = find_words(texts)
             hashes = words.hashes()
@@ -110,50 +132,102 @@ def _edges(batches: Iterator[pa.RecordBatch], k: int, buckets: int) -> Iterator[
             small, _ = run_hashes(hashes, np.zeros(len(hashes), np.int8), width)
             anchor = np.lib.stride_tricks.sliding_window_view(small, k - width + 1).min(axis=1)[at]
             row = words.row[at]
-            held.append((ids[first + row], (at - words.bounds()[row]).astype(np.int32), edge, anchor))
+            held.append((ids[first + row], keys[first + row], (at - words.bounds()[row]).astype(np.int32), edge, anchor))
             count += len(at)
             if count >= EDGES_AT_ONCE:
-                yield from _settle(*map(np.concatenate, zip(*held)), buckets)
+                yield tuple(map(np.concatenate, zip(*held)))
                 held, count = [], 0
     if held:
-        yield from _settle(*map(np.concatenate, zip(*held)), buckets)
+        yield tuple(map(np.concatenate, zip(*held)))
+
+
+def _edges(batches: Iterator[pa.RecordBatch], k: int, buckets: int, crowded: tuple[np.ndarray, np.ndarray]) -> Iterator[pa.RecordBatch]:
+    for edges in _read_edges(batches, k):
+        yield from _settle(*edges, buckets, crowded)
+
+
+def _count_anchors(batches: Iterator[pa.RecordBatch], k: int, one_of: int) -> Iterator[pa.RecordBatch]:
+    for _, _, _, edge, anchor in _read_edges(batches, k):
+        counted = np.flatnonzero((edge >> np.uint64(20)) % np.uint64(one_of) == 0)
+        _, first = np.unique(edge[counted], return_index=True)
+        anchors, n = np.unique(anchor[counted[first]], return_counts=True)
+        yield pa.RecordBatch.from_arrays([pa.array(anchors.view(np.int64)), pa.array(n, pa.int64())], names=["anchor", "n"])
+
+
+def _text_keys(table: pa.Table) -> np.ndarray:
+    """One key for each value in ``docs``; rows without keys stand for zeros."""
+    docs, keys = (table[x].to_pylist() for x in ("docs", "keys"))
+    return np.frombuffer(b"".join(bytes(len(doc)) if key is None else key for doc, key in zip(docs, keys)), np.int64)
 
 
 def _compact(table: pa.Table) -> pa.Table:
     """Paths of one bucket, with those that tasks have settled before."""
-    kind = pa.schema([("doc_id", pa.int64()), ("start", pa.int32()), ("edges", pa.int32()), ("source_doc_id", pa.int64()), ("source_start", pa.int32())])
+    kinds = (np.int64, np.int64, np.int32, np.int32, np.int64, np.int32)
     settled = table.filter(pc.is_null(table["hashes"]))
     table = table.filter(pc.is_valid(table["hashes"]))
-    out = [[_unpack(settled[x], t) for x, t in (("docs", np.int64), ("starts", np.int32), ("sizes", np.int32), ("source_docs", np.int64), ("source_starts", np.int32))]]
+    docs, *rest = (_unpack(settled[x], t) for x, t in (("docs", np.int64), ("starts", np.int32), ("sizes", np.int32), ("source_docs", np.int64), ("source_starts", np.int32)))
+    out = [[docs, _text_keys(settled), *rest]]
     edge, size = _unpack(table["hashes"], np.uint64), _unpack(table["sizes"], np.int32)
     if len(edge):
         begin = np.cumsum(size) - size
-        doc, check = (np.repeat(_unpack(table[x], t), size) for x, t in (("docs", np.int64), ("checks", np.uint32)))
+        doc, key, check = (np.repeat(x, size) for x in (_unpack(table["docs"], np.int64), _text_keys(table), _unpack(table["checks"], np.uint32)))
         start = (np.repeat(_unpack(table["starts"], np.int32) - begin, size) + np.arange(len(edge))).astype(np.int32)
-        order = np.lexsort((start, doc, check, edge))
-        doc, start, check, edge = doc[order], start[order], check[order], edge[order]
+        order = np.lexsort((start, key, doc, check, edge))
+        doc, key, start, check, edge = (x[order] for x in (doc, key, start, check, edge))
         source = _first((edge[1:] == edge[:-1]) & (check[1:] == check[:-1]))
         found = np.flatnonzero(doc[source] < doc)
-        found = found[np.lexsort((start[found], doc[found]))]
+        found = found[np.lexsort((start[found], key[found], doc[found]))]
         if len(found):
-            d, s, sd, ss = doc[found], start[found], doc[source[found]], start[source[found]]
-            at = _runs(s, ss, steady=(d, sd))
-            out.append([d[at], s[at], _sizes(at, len(d)), sd[at], ss[at]])
-    return pa.Table.from_arrays([pa.array(np.concatenate(x)) for x in zip(*out)], schema=kind)
+            d, t, s = doc[found], key[found], start[found]
+            sd, st, ss = (x[source[found]] for x in (doc, key, start))
+            at = _runs(s, ss, steady=(d, t, sd, st))
+            out.append([d[at], t[at], s[at], _sizes(at, len(d)), sd[at], ss[at]])
+    names = ("doc_id", "text_key", "start", "edges", "source_doc_id", "source_start")
+    return pa.table([pa.array(np.concatenate(x).astype(t)) for x, t in zip(zip(*out), kinds)], names=names)
+
+
+def with_text_keys(docs: DataFrame) -> tuple[DataFrame, int]:
+    """doc_id, text and text_key of every row, and the bytes of all texts.
+
+    text_key is zero unless different texts share a doc_id somewhere; then it is a hash of the text.
+    """
+    texts = docs.select(F.col("doc_id").cast("long"), "text")
+    own = F.xxhash64("text")
+    per_id = texts.where("doc_id IS NOT NULL AND text IS NOT NULL").groupBy("doc_id")
+    per_id = per_id.agg(F.sum(F.octet_length("text")).alias("size"), (F.min(own) != F.max(own)).alias("shared"))
+    size, shared = per_id.agg(F.sum("size"), F.bool_or("shared")).first()
+    return texts.withColumn("text_key", own if shared else F.lit(0).cast("long")), int(size or 0)
+
+
+def dealt_edges(texts: DataFrame, size: int, k: int) -> DataFrame:
+    """The edges of all texts, packed by task and bucket. No bucket grows with the number of texts.
+
+    Anchors with more than ``CROWD_EDGES`` edges, or an eight-millionth of all bytes if that is
+    more, are split. The driver holds 16 bytes for each of them, and there are fewer than four million.
+    """
+    texts = texts.where("doc_id IS NOT NULL AND text IS NOT NULL")
+    buckets, limit = 1 + size // BUCKET_BYTES, max(CROWD_EDGES, size >> 23)
+    counts = texts.mapInArrow(partial(_count_anchors, k=k, one_of=COUNTED_EDGES), "anchor long, n long").groupBy("anchor")
+    found = counts.agg((F.sum("n") * COUNTED_EDGES).alias("n")).where(F.col("n") > limit).toArrow()
+    anchors, n = found["anchor"].to_numpy().view(np.uint64), found["n"].to_numpy()
+    order = np.argsort(anchors)
+    crowded = anchors[order], (n[order] * 4 // limit).astype(np.uint64)
+    return texts.mapInArrow(partial(_edges, k=k, buckets=buckets, crowded=crowded), _EDGES)
+
+
+def _paths(texts: DataFrame, size: int, k: int) -> DataFrame:
+    return dealt_edges(texts, size, k).groupBy("bucket").applyInArrow(_compact, _PATHS)
 
 
 def repeated_paths(docs: DataFrame, k: int = 13) -> DataFrame:
     """Runs of k-word edges of a document that also start in a document with a smaller doc_id.
 
-    Returns doc_id, start (index of the first word), edges (how many consecutive edges; the path
-    covers ``edges + k - 1`` words), source_doc_id and source_start. Together the rows cover every
-    repeated edge at least once. Null texts and rows without a doc_id take no part.
+    Returns doc_id, text_key (see ``with_text_keys``), start (index of the first word), edges (how
+    many consecutive edges; the path covers ``edges + k - 1`` words), source_doc_id and
+    source_start. Together the rows cover every repeated edge at least once. Null texts and rows
+    without a doc_id take no part.
     """
-    texts = docs.select(F.col("doc_id").cast("long"), "text").where("doc_id IS NOT NULL AND text IS NOT NULL")
-    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    buckets = 1 + int(size) // BUCKET_BYTES
-    edges = texts.mapInArrow(partial(_edges, k=k, buckets=buckets), _EDGES)
-    return edges.groupBy("bucket").applyInArrow(_compact, _PATHS)
+    return _paths(*with_text_keys(docs), k)
 
 
 def _cut(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.RecordBatch]:
@@ -187,12 +261,13 @@ def remove_repeats(docs: DataFrame, k: int = 13) -> DataFrame:
     Words are separated by ASCII white space. A word goes if a run of ``k`` words around it also
     starts in a document with a smaller doc_id; all runs are judged on the texts as given. The
     kept words are joined by one space. A null or empty text has no words and an empty kept_text;
-    a row without a doc_id keeps all its words; rows that repeat a doc_id must repeat its text
-    and are all returned. Other columns of ``docs`` are not read.
+    a row without a doc_id keeps all its words. Rows that repeat a doc_id are all returned, each
+    judged by its own text. Other columns of ``docs`` are not read.
     """
-    paths = repeated_paths(docs, k).groupBy("doc_id").agg(F.collect_list(F.struct("start", "edges")).alias("_paths"))
-    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").alias("_text"))
-    joined = texts.join(paths, "doc_id", "left")
+    texts, size = with_text_keys(docs)
+    own = ["doc_id", "text_key"]
+    paths = _paths(texts, size, k).groupBy(own).agg(F.collect_list(F.struct("start", "edges")).alias("_paths"))
+    joined = texts.withColumnRenamed("text", "_text").join(paths, own, "left").drop("text_key")
     return joined.mapInArrow(partial(_cut, k=k), "doc_id long, n_words long, n_removed long, kept_text string")
 
 

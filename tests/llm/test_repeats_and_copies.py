@@ -1,13 +1,16 @@
+import random
 import re
 
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
-from tessera.llm import simhash_dedup
+from tessera.llm import simhash_dedup, substring_dedup
 from tessera.llm.components import connected_components
 from tessera.llm.simhash_dedup import TRIPLES, near_duplicates
 from tessera.llm.substring_dedup import remove_repeats, repeated_paths
+from tests.llm.conftest import prose
 
 
 def kept_words(texts, k):
@@ -49,6 +52,35 @@ def test_repeated_rows_and_missing_ids_are_kept(spark):
     assert found == [(0, 0), (1, 0), (1, 0), (2, 20)]
 
 
+def test_texts_that_share_an_id_are_judged_apart(spark):
+    rng = random.Random(2)
+    first, second = prose(rng, 60), prose(rng, 200)
+    rows = [(1, first), (2, second), (2, f"{prose(rng, 9)} {first}"), (2, "short"), (2, second), (3, f"{first} {second}")]
+    found = remove_repeats(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted((x["doc_id"], x["n_words"], x["n_removed"]) for x in found.collect()) == [(1, 60, 0), (2, 1, 0), (2, 69, 60), (2, 200, 0), (2, 200, 0), (3, 260, 260)]
+
+
+def common_phrase(count):
+    """Texts that share one phrase, with other words around it; every fifth repeats the one before."""
+    rng = random.Random(7)
+    texts = [f"{prose(rng, 12)} as stated in the terms of use {prose(rng, 12)}" for _ in range(count)]
+    return [texts[i - 1] if i % 5 == 4 else x for i, x in enumerate(texts)]
+
+
+def test_edges_around_a_common_phrase_are_split(spark, monkeypatch):
+    monkeypatch.setattr(substring_dedup, "BUCKET_BYTES", 2000)
+    monkeypatch.setattr(substring_dedup, "CROWD_EDGES", 200)
+    monkeypatch.setattr(substring_dedup, "COUNTED_EDGES", 2)
+    largest = []
+    for count in (500, 2000):
+        texts = common_phrase(count)
+        docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(4)
+        edges = substring_dedup.dealt_edges(*substring_dedup.with_text_keys(docs), 13)
+        largest.append(edges.groupBy("bucket").agg(F.sum(F.octet_length("hashes")).alias("n")).agg(F.max("n")).first()[0])
+        assert sorted(tuple(x) for x in remove_repeats(docs).collect()) == kept_words(texts, 13)
+    assert largest[1] < 1.5 * largest[0]
+
+
 def plain_fingerprint(text):
     words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda x: x[0].lower(), text or ""))
     shingles = [" ".join(words[i : i + 4]) for i in range(max(1, len(words) - 3))] if words else []
