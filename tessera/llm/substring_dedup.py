@@ -122,7 +122,8 @@ def _read_edges(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[tuple[np.
     width = min(ANCHOR_WORDS, k)
     held, count = [], 0
     for batch in batches:
-        ids, keys = batch.column(0).to_numpy(), batch.column(2).to_numpy()
+        ids = batch.column(0).to_numpy()
+        keys = batch.column(2).to_numpy() if batch.num_columns > 2 else np.zeros(len(ids), np.int64)
         for first, texts in slices(batch.column(1)):
             words = find_words(texts)
             hashes = words.hashes()
@@ -187,16 +188,16 @@ def _compact(table: pa.Table) -> pa.Table:
 
 
 def with_text_keys(docs: DataFrame) -> tuple[DataFrame, int]:
-    """doc_id, text and text_key of every row, and the bytes of all texts.
+    """doc_id and text of every row, and the bytes of all texts.
 
-    text_key is zero unless different texts share a doc_id somewhere; then it is a hash of the text.
+    If different texts share a doc_id somewhere, a column text_key with a hash of the text is added.
     """
     texts = docs.select(F.col("doc_id").cast("long"), "text")
     own = F.xxhash64("text")
     per_id = texts.where("doc_id IS NOT NULL AND text IS NOT NULL").groupBy("doc_id")
     per_id = per_id.agg(F.sum(F.octet_length("text")).alias("size"), (F.min(own) != F.max(own)).alias("shared"))
     size, shared = per_id.agg(F.sum("size"), F.bool_or("shared")).first()
-    return texts.withColumn("text_key", own if shared else F.lit(0).cast("long")), int(size or 0)
+    return texts.withColumn("text_key", own) if shared else texts, int(size or 0)
 
 
 def dealt_edges(texts: DataFrame, size: int, k: int) -> DataFrame:
@@ -222,7 +223,7 @@ def _paths(texts: DataFrame, size: int, k: int) -> DataFrame:
 def repeated_paths(docs: DataFrame, k: int = 13) -> DataFrame:
     """Runs of k-word edges of a document that also start in a document with a smaller doc_id.
 
-    Returns doc_id, text_key (see ``with_text_keys``), start (index of the first word), edges (how
+    Returns doc_id, text_key (a hash of the text if different texts share a doc_id, else 0), start (index of the first word), edges (how
     many consecutive edges; the path covers ``edges + k - 1`` words), source_doc_id and
     source_start. Together the rows cover every repeated edge at least once. Null texts and rows
     without a doc_id take no part.
@@ -265,7 +266,7 @@ def remove_repeats(docs: DataFrame, k: int = 13) -> DataFrame:
     judged by its own text. Other columns of ``docs`` are not read.
     """
     texts, size = with_text_keys(docs)
-    own = ["doc_id", "text_key"]
+    own = [x for x in texts.columns if x != "text"]
     paths = _paths(texts, size, k).groupBy(own).agg(F.collect_list(F.struct("start", "edges")).alias("_paths"))
     joined = texts.withColumnRenamed("text", "_text").join(paths, own, "left").drop("text_key")
     return joined.mapInArrow(partial(_cut, k=k), "doc_id long, n_words long, n_removed long, kept_text string")
