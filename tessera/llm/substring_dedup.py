@@ -112,9 +112,11 @@ def _settle(doc, key, start, edge, anchor, buckets: int, crowded: tuple[np.ndarr
     order = order[np.argsort(bucket[order], kind="stable")]
     d, t, start, edge, anchor, bucket = (x[order] for x in (doc, key, start, edge, anchor, bucket))
     at = _runs(start, steady=(d, t, anchor, bucket))
+    # A run's size is sent as one byte, so longer runs are cut.
+    at = np.flatnonzero((np.arange(len(d)) - np.repeat(at, _sizes(at, len(d)))) % 255 == 0)
     first = _runs(steady=(bucket,))
     cuts = np.append(np.searchsorted(at, first), len(at))
-    yield rows(bucket[first], cuts, docs=_pack(d[at], cuts), key=t[at], starts=_pack(start[at], cuts), sizes=_pack(_sizes(at, len(d)), cuts), checks=_pack((anchor[at] >> np.uint64(32)).astype(np.uint32), cuts), hashes=_pack(edge, np.append(first, len(edge))))
+    yield rows(bucket[first], cuts, docs=_pack(d[at], cuts), key=t[at], starts=_pack(start[at], cuts), sizes=_pack(_sizes(at, len(d)).astype(np.uint8), cuts), checks=_pack((anchor[at] >> np.uint64(32)).astype(np.uint32), cuts), hashes=_pack(edge, np.append(first, len(edge))))
 
 
 def _read_edges(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[tuple[np.ndarray, ...]]:
@@ -168,7 +170,7 @@ def _compact(table: pa.Table) -> pa.Table:
     table = table.filter(pc.is_valid(table["hashes"]))
     docs, *rest = (_unpack(settled[x], t) for x, t in (("docs", np.int64), ("starts", np.int32), ("sizes", np.int32), ("source_docs", np.int64), ("source_starts", np.int32)))
     out = [[docs, _text_keys(settled), *rest]]
-    edge, size = _unpack(table["hashes"], np.uint64), _unpack(table["sizes"], np.int32)
+    edge, size = _unpack(table["hashes"], np.uint64), _unpack(table["sizes"], np.uint8).astype(np.int32)
     if len(edge):
         begin = np.cumsum(size) - size
         doc, key, check = (np.repeat(x, size) for x in (_unpack(table["docs"], np.int64), _text_keys(table), _unpack(table["checks"], np.uint32)))
