@@ -20,6 +20,7 @@ from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, Str
 from tessera.functions.items import number_attribute, string_attribute, typed_item
 from tessera.functions.naming import pascal_case
 from tessera.operators.copies import number_copies
+from tessera.operators.quantiles import exact_quantiles
 from tessera.session import checkpoint_root, use_utc, work_dir
 from tessera.sinks.files import CSV_WRITE_OPTIONS, publish_single_files, read_csv
 from tessera.sources.files import CSV_READ_OPTIONS, file_listing
@@ -221,6 +222,28 @@ def run_station_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
     return station_balance(read_table(spark, tables_dir, "bike_trips"))
 
 
+def trip_length_quartiles(trips: DataFrame) -> DataFrame:
+    """``month, trips, q25, q50, q75``: how far people ride, by month of departure.
+
+    trips counts those with a known distance. Distances are continuous and a month holds very
+    many, so the quartiles are found by narrowing intervals, not by keeping all values in one task.
+    """
+    use_utc(trips.sparkSession)
+    measured = trips.where("departure IS NOT NULL").select(F.date_format("departure", "yyyy-MM").alias("month"), "distance_m")
+    return exact_quantiles(measured, "month", "distance_m", {"q25": 0.25, "q50": 0.5, "q75": 0.75}).withColumnRenamed("n", "trips")
+
+
+TRIP_LENGTH_QUARTILES_SQL = """
+SELECT strftime(departure, '%Y-%m') AS month, count(distance_m) AS trips, quantile_cont(distance_m, 0.25) AS q25,
+       quantile_cont(distance_m, 0.5) AS q50, quantile_cont(distance_m, 0.75) AS q75
+FROM bike_trips WHERE departure IS NOT NULL AND distance_m IS NOT NULL GROUP BY 1
+"""
+
+
+def run_trip_length_quartiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return trip_length_quartiles(read_table(spark, tables_dir, "bike_trips"))
+
+
 def split_by_month(trips: DataFrame, path: str) -> None:
     """Write trips with a departure time into ``year=/month=`` folders, ordered by departure.
 

@@ -12,6 +12,7 @@ CASES = {
     rentals.run_rental_payment_check: rentals.RENTAL_PAYMENT_CHECK_SQL,
     rentals.run_film_companions: rentals.FILM_COMPANIONS_SQL,
     trips.run_station_balance: trips.STATION_BALANCE_SQL,
+    trips.run_trip_length_quartiles: trips.TRIP_LENGTH_QUARTILES_SQL,
 }
 
 
