@@ -60,6 +60,11 @@ def test_texts_that_share_an_id_are_judged_apart(spark):
     assert sorted((x["doc_id"], x["n_words"], x["n_removed"]) for x in found.collect()) == [(1, 60, 0), (2, 1, 0), (2, 69, 60), (2, 200, 0), (2, 200, 0), (3, 260, 260)]
 
 
+def test_one_word_repeated_many_times(spark):
+    texts = ["same " * 900, "other " + "same " * 700]
+    assert sorted(tuple(x) for x in remove_repeats(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()) == kept_words(texts, 13)
+
+
 def common_phrase(count):
     """Texts that share one phrase, with other words around it; every fifth repeats the one before."""
     rng = random.Random(7)
