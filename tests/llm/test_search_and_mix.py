@@ -32,6 +32,38 @@ def test_top_k_equals_all_pairs(spark, monkeypatch, kind):
     assert found == all_pairs(np.arange(1000), vectors, range(0, 1000, 25), 5)
 
 
+def test_most_blocks_are_never_joined(spark, monkeypatch):
+    """Forty far-apart clusters: a query only meets blocks that can hold one of its best candidates."""
+    monkeypatch.setattr(top_k_search, "CANDIDATES_PER_BLOCK", 50)
+    rng = np.random.default_rng(2)
+    centres = rng.integers(-1000, 1000, (40, 16))
+    vectors = centres[rng.integers(0, 40, 4000)] + rng.integers(-3, 3, (4000, 16))
+    table = spark.createDataFrame([(i, [float(x) for x in v]) for i, v in enumerate(vectors)], "vec_id long, vector array<double>")
+    queries, candidates = top_k_search.candidate_blocks(table.where("vec_id % 50 = 0"), table, 5)
+    blocks = candidates.select("block").distinct().count()
+    assert blocks >= 40 and queries.count() < 80 * blocks / 4
+    found = sorted(tuple(x) for x in top_k(table.where("vec_id % 50 = 0"), table, 5).collect())
+    assert found == all_pairs(np.arange(4000), vectors, range(0, 4000, 50), 5)
+
+
+def test_inner_pairs_are_left_out(monkeypatch):
+    """Two clusters on opposite sides: the search visits about half of all pairs of leaves or fewer."""
+    rng = np.random.default_rng(3)
+    points = np.where(rng.random((2000, 1)) < 0.5, 500.0, -500.0) + rng.integers(-5, 5, (2000, 6))
+    seen = []
+    visit = top_k_search._Best.visit
+    monkeypatch.setattr(top_k_search._Best, "visit", lambda self, some, others, ids: (seen.append(len(some) * len(others)), visit(self, some, others, ids)))
+    top_k_search.search(points[:500], np.arange(500), np.full(500, -np.inf), points, np.arange(2000), 5)
+    assert sum(seen) < 0.6 * 500 * 2000
+
+
+def test_vectors_of_several_lengths(spark):
+    rows = [(i, [float(i)] * (1 + i % 3)) for i in range(30)] + [(99, [1.0] * 9)]
+    table = spark.createDataFrame(rows, "vec_id long, vector array<double>")
+    found = {x["query_id"]: x["vec_id"] for x in top_k(table, table, 1).collect()}
+    assert len(found) == 29 + 1 and found[3] == 27 and found[27] == 24 and 99 not in found
+
+
 def test_vectors_that_take_no_part(spark):
     bad = [None, [], [1.0, None], [1.0, float("nan")], [float("inf"), 0.0]]
     rows = [(i, x, 0) for i, x in enumerate(bad)] + [(10, [0.5, -0.001], 1), (11, [1.0, 1.0], 1), (None, [9.0, 9.0], 1)]
