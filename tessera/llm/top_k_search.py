@@ -182,15 +182,20 @@ def whole_numbers(vector: Column, scale: int = 256) -> Column:
     return F.when(F.forall(vector, finite), F.transform(vector, lambda x: F.floor(x.cast("double") * scale).cast("double")))
 
 
-def _numbered(dealt: DataFrame, most: int, name: str) -> tuple[DataFrame, dict[int, list[tuple[int, float, range]]]]:
-    """``dealt`` with the number of a part of its cell with about ``most`` rows; by length, the cell, radius and numbers of all cells."""
+def _numbered(dealt: DataFrame, most: int, name: str, together: bool = False) -> tuple[DataFrame, dict[int, list[tuple[int, float, range]]]]:
+    """``dealt`` with the number of a part of its cell with about ``most`` rows; by length, the cell, radius and numbers of all cells.
+
+    together: small cells share a number as long as they hold no more than ``most`` rows.
+    """
     keys = ["length", "cell"]
-    cells, first, rows = {}, 0, []
-    for x in dealt.groupBy(*keys).agg(F.count("*").alias("n"), F.max("away").alias("radius")).collect():
+    cells, first, held, rows = {}, 0, 0, []
+    for x in sorted(dealt.groupBy(*keys).agg(F.count("*").alias("n"), F.max("away").alias("radius")).collect()):
         parts = 1 + x["n"] // most
+        if held and not (together and held + x["n"] <= most):
+            first, held = rows[-1][2] + rows[-1][3], 0
+        held += x["n"]
         cells.setdefault(x["length"], []).append((x["cell"], x["radius"] * (1 + 1e-9), range(first, first + parts)))
         rows.append((x["length"], x["cell"], first, parts))
-        first += parts
     known = dealt.sparkSession.createDataFrame(rows, "length int, cell int, first int, parts int")
     number = (F.col("first") + F.pmod(F.xxhash64("vec_id"), "parts")).cast("int")
     return dealt.join(F.broadcast(known), keys).withColumn(name, number).drop("cell", "away", "first", "parts"), cells
@@ -204,7 +209,7 @@ def candidate_blocks(queries: DataFrame, candidates: DataFrame, k: int) -> tuple
     cells = spark.sparkContext.broadcast(Cells(sample, min(MAX_CELLS, 1 + 2 * total // CANDIDATES_PER_BLOCK)))
     deal = lambda x: add_columns(x, "cell int, away double", lambda v: cells.value.nearest(v), ["vector"]).withColumn("length", F.size("vector"))
     candidates, blocks = _numbered(deal(candidates), CANDIDATES_PER_BLOCK, "block")
-    queries, _ = _numbered(deal(queries), QUERIES_PER_BLOCK, "query_group")
+    queries, _ = _numbered(deal(queries), QUERIES_PER_BLOCK, "query_group", together=True)
     known = spark.sparkContext.broadcast(blocks)
     reached = lambda ids, vectors: cells.value.reached(ids, vectors, known.value, k)
     queries = add_columns(queries, "least double, blocks array<int>", reached, ["vec_id", "vector"])
