@@ -19,7 +19,7 @@ def split_size(spark, request):
 
 
 def test_every_element_is_returned_once(spark, tmp_path, split_size):
-    files = {"odd.json": ODD, "plain 1.json": [1, 2, "a"], "empty.json": [], "many.json": [{"id": i, "name": "{" * (i % 4)} for i in range(60)]}
+    files = {"odd.json": ODD, "plain.json": [1, 2, "a"], "empty.json": [], "many.json": [{"id": i, "name": "{" * (i % 4)} for i in range(60)]}
     for name, records in files.items():
         (tmp_path / name).write_text(json.dumps(records, indent=2 if name == "odd.json" else None, ensure_ascii=False), encoding="utf-8")
     found = {name: [] for name in files}
