@@ -2,33 +2,26 @@
 
 from __future__ import annotations
 
-import unicodedata
-
-import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 # Everything except Unicode letters and numbers, the ASCII punctuation marks
 # !"#$%&'()*+,-./ :;<=>?@ [\]^_` {|}~ and the ASCII space.
 NOT_KEPT = r"[^\p{L}\p{N}\x21-\x2F\x3A-\x40\x5B-\x60\x7B-\x7E ]"
-ASCII_ONLY = r"^[\x00-\x7F]*$"
 
 
-@F.pandas_udf(StringType())
-def _nfc(texts: pd.Series) -> pd.Series:
-    return texts.map(lambda t: unicodedata.normalize("NFC", t) if isinstance(t, str) else None)
+def _composed(text: Column) -> Column:
+    """NFC of text that is not NULL, by the ICU library that Spark ships for its collations."""
+    return F.reflect(F.lit("com.ibm.icu.text.Normalizer"), F.lit("compose"), text, F.lit(False))
 
 
 def nfc(col: Column) -> Column:
-    """Unicode NFC normalisation (``e`` + U+0301 becomes ``é``).
+    """Unicode NFC normalisation (``e`` + U+0301 becomes ``é``). NULL stays NULL.
 
-    Spark has no built-in for it, so this is the one Python step, run as an Arrow
-    batch UDF. ASCII-only text is already NFC, so it is passed to Python as NULL and
-    kept as it is; only text with non-ASCII characters crosses into Python.
+    Spark has no built-in for it. Calling ICU keeps the text in the JVM, one row at a time:
+    Python workers would hold batches of thousands of texts, however long these are.
     """
-    needs = F.when(~col.rlike(ASCII_ONLY), col)
-    return F.coalesce(_nfc(needs), col)
+    return F.when(col.isNotNull(), _composed(col))
 
 
 def clean_text(col: Column) -> Column:
@@ -38,4 +31,5 @@ def clean_text(col: Column) -> Column:
     NFC comes last as well, and cleaning again changes nothing. NULL stays NULL; case is kept.
     """
     kept = F.regexp_replace(nfc(col), NOT_KEPT, "")
-    return nfc(F.trim(F.regexp_replace(kept, " {2,}", " ")))
+    # Only col is tested for NULL: testing the cleaned text would clean it twice.
+    return F.when(col.isNotNull(), _composed(F.trim(F.regexp_replace(kept, " {2,}", " "))))

@@ -41,7 +41,7 @@ def test_python_runs_only_for_unicode_normalisation(t):
     for name, df in _plans(t).items():
         plan = _plan(df)
         has_python = "ArrowEvalPython" in plan or "BatchEvalPython" in plan
-        assert has_python == (name == "review_text_clean"), name
+        assert not has_python, name
 
 
 def test_scans_read_only_needed_columns(t):

@@ -1,11 +1,12 @@
 import datetime as dt
 import os
 import tempfile
+import unicodedata
 
 import pytest
 from pyspark.sql import functions as F
 
-from tessera.functions.text import clean_text
+from tessera.functions.text import clean_text, nfc
 from tessera.plans import reviews
 from tests.oracle import assert_matches
 
@@ -49,6 +50,21 @@ def test_letters_that_meet_are_joined(spark):
     assert once == ["\uac00", "e"] == _clean(spark, once)
 
 
+def test_nfc_of_all_that_composes_or_decomposes(spark):
+    every = [chr(x) for x in range(0x110000) if unicodedata.decomposition(chr(x)) or unicodedata.combining(chr(x)) or 0xAC00 <= x < 0xAC40]
+    marked = ["".join(every[i : i + 5]) for i in range(0, len(every), 5)]
+    texts = [None, "", "null", *every, *marked, *(unicodedata.normalize("NFD", x) for x in every + marked)]
+    found = spark.createDataFrame(list(enumerate(texts)), "i int, t string").select("i", nfc(F.col("t"))).collect()
+    assert dict(map(tuple, found)) == {i: x and unicodedata.normalize("NFC", x) for i, x in enumerate(texts)}
+
+
+def test_cleaning_starts_no_python_workers(spark, capsys):
+    """Their memory would grow with the length of the texts."""
+    spark.range(9).select(clean_text(F.col("id").cast("string"))).explain()
+    plan = capsys.readouterr().out
+    assert "Physical Plan" in plan and "Python" not in plan
+
+
 def test_clean_text_is_idempotent(spark, sf001):
     df = spark.read.parquet(f"{sf001}/store_reviews.parquet").select(clean_text(F.col("content")).alias("c"))
     assert df.where(F.col("c") != clean_text(F.col("c"))).count() == 0
