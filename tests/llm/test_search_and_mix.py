@@ -134,10 +134,10 @@ def test_nearest_vectors_prune(spark):
     centres = np.eye(8)[rng.integers(0, 8, 4000)] * 1000
     points = np.floor(centres + rng.normal(0, 5, (4000, 8)))
     seen = []
-    visit = top_k_search._Group.visit
-    top_k_search._Group.visit = lambda self, some, ids: (seen.append(len(ids)), visit(self, some, ids))[1]
+    visit = top_k_search._Best.visit
+    top_k_search._Best.visit = lambda self, some, points, ids: (seen.append(len(ids)), visit(self, some, points, ids))[1]
     try:
-        top_k_search.search(points[:1], np.array([-1]), points, np.arange(4000), 5)
+        top_k_search.search(points[:1], np.array([-1]), np.array([-np.inf]), points, np.arange(4000), 5)
     finally:
-        top_k_search._Group.visit = visit
-    assert sum(seen) < 2000
+        top_k_search._Best.visit = visit
+    assert 0 < sum(seen) < 2000
